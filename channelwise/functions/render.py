@@ -32,18 +32,22 @@ def _shortest_sci(x: Column) -> Column:
     return F.coalesce(*tries)
 
 
-def with_py_float_repr(df: DataFrame, src: str, out: str) -> DataFrame:
+def with_py_float_repr(
+    df: DataFrame, src: str, out: str, only_when: Column | None = None
+) -> DataFrame:
     """Add column ``out``: double column ``src`` printed like Python's ``repr``.
 
     The shortest round-tripping digits are written in fixed notation when the
     decimal exponent lies in [-4, 16), else as ``1.5e+16``; infinities and NaN
     print as ``inf``, ``-inf`` and ``nan``, and NULL stays NULL.  The work is
     split over three projections so each intermediate value is computed once
-    per row; apply it after filtering, to the rows that are printed.
+    per row.  With ``only_when`` the (comparatively costly) digit search runs
+    only on rows where that condition holds; other rows get NULL.
     """
     x = F.col(src).cast("double")
     tmp_s, tmp_d, tmp_e = f"__{out}_sci", f"__{out}_digits", f"__{out}_exp"
-    staged = df.withColumn(tmp_s, _shortest_sci(x))
+    sci = _shortest_sci(x) if only_when is None else F.when(only_when, _shortest_sci(x))
+    staged = df.withColumn(tmp_s, sci)
     s = F.col(tmp_s)
     stripped = F.regexp_replace(
         F.concat(F.regexp_extract(s, r"^-?([0-9])", 1), F.regexp_extract(s, r"^-?[0-9]\.?([0-9]*)e", 1)),
@@ -76,7 +80,7 @@ def with_py_float_repr(df: DataFrame, src: str, out: str) -> DataFrame:
     )
     sign = F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit(""))
     rendered = (
-        F.when(x.isNull(), F.lit(None).cast("string"))
+        F.when(x.isNull() | s.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("nan"))
         .when(x == F.lit(float("inf")), F.lit("inf"))
         .when(x == F.lit(float("-inf")), F.lit("-inf"))
