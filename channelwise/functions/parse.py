@@ -111,3 +111,8 @@ def yes_flag(c: Column | str) -> Column:
     return F.when(F.upper(trim_spaces(c)) == F.lit("YES"), F.lit(1)).otherwise(F.lit(0)).cast(
         "tinyint"
     )
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal that no session or process time zone can shift."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

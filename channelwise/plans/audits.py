@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelwise.config import (
@@ -20,6 +20,7 @@ from channelwise.config import (
     OUTLIER_K,
     PAID_CHANNELS,
 )
+from channelwise.functions.parse import ntz_literal
 from channelwise.functions.text import canonical_key, fold_case
 from channelwise.plans.load import (
     alerts_result,
@@ -83,11 +84,9 @@ def null_profile_frame(typed_orders: DataFrame) -> DataFrame:
     )
 
 
-def out_of_range_frame(
-    df: DataFrame, col: str, lo, hi
-) -> DataFrame:
+def out_of_range_frame(df: DataFrame, col: str, lo: Column, hi: Column) -> DataFrame:
     """Rows whose ``col`` lies before ``lo`` or after ``hi`` (bounds are in range)."""
-    return df.filter((F.col(col) < F.lit(lo)) | (F.col(col) > F.lit(hi)))
+    return df.filter((F.col(col) < lo) | (F.col(col) > hi))
 
 
 def unknown_labels_frame(staged: DataFrame, lookup: DataFrame, label: str = "channel") -> DataFrame:
@@ -224,7 +223,9 @@ def orders_out_of_range(
 ) -> DataFrame:
     """Loaded orders dated before 2020 or after the run time."""
     orders = orders_result(spark, data_dir).loaded
-    return out_of_range_frame(orders, "order_timestamp", EARLIEST_VALID, as_of)
+    return out_of_range_frame(
+        orders, "order_timestamp", ntz_literal(EARLIEST_VALID), ntz_literal(as_of)
+    )
 
 
 def spend_out_of_range(
@@ -232,7 +233,9 @@ def spend_out_of_range(
 ) -> DataFrame:
     """Loaded spend rows dated before 2020 or after the run date."""
     spend = spend_result(spark, data_dir).loaded
-    return out_of_range_frame(spend, "spend_date", EARLIEST_VALID.date(), as_of.date())
+    return out_of_range_frame(
+        spend, "spend_date", F.lit(EARLIEST_VALID.date()), F.lit(as_of.date())
+    )
 
 
 def negative_revenue_orders(spark: SparkSession, data_dir: str) -> DataFrame:

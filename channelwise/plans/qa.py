@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelwise.config import CHANNELS, DEFAULT_AS_OF, OUTLIER_K
-from channelwise.functions.parse import parse_dmy_hm, parse_money_lenient
+from channelwise.functions.parse import ntz_literal, parse_dmy_hm, parse_money_lenient
 from channelwise.functions.render import fixed2, py_str, with_py_float_repr
 from channelwise.functions.text import fold_case, strip_whitespace, title_case
 from channelwise.operators.numbering import number_rows
@@ -138,7 +138,7 @@ ROW_RULES: list[RowRule] = [
         "validation",
         8,
         0,
-        lambda e: F.col("order_timestamp_clean") > F.lit(e["as_of"]).cast("timestamp_ntz"),
+        lambda e: F.col("order_timestamp_clean") > ntz_literal(e["as_of"]),
         lambda e: _prefixed(
             "future-dated order ", F.date_format("order_timestamp_clean", "yyyy-MM-dd HH:mm:ss")
         ),
