@@ -54,3 +54,19 @@ def flag_keys(df: DataFrame, key: Column, keys: DataFrame, flag: str) -> DataFra
     marked = keys.select("__key", F.lit(True).alias(flag))
     joined = df.join(marked, fold_case(key) == F.col("__key"), "left").drop("__key")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def repeated_keys(df: DataFrame, key: Column) -> DataFrame:
+    """Keys (folded case) on two or more rows of ``df``; NULL keys excluded.
+
+    Returns one column ``__key``.  The count is a plain aggregate, combined
+    map-side, so a hot key costs one partial count per task.
+    """
+    return (
+        df.select(fold_case(key).alias("__key"))
+        .filter(F.col("__key").isNotNull())
+        .groupBy("__key")
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .filter(F.col("__n") > 1)
+        .select("__key")
+    )

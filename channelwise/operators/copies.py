@@ -72,20 +72,3 @@ def extra_copies(
         "row_identifier"
     )
 
-
-def keys_shared_by_groups(df: DataFrame, key_col: str, content_cols: Sequence[str]) -> DataFrame:
-    """Keys (folded case) that two or more copy groups share: key conflicts.
-
-    Copy groups that share a key differ in some other content column, so a key
-    conflicts exactly when the smallest and largest of those other columns
-    differ among its staged rows.  That is one min/max aggregation over the
-    staged rows, combined map-side, instead of a second pass over the
-    survivors.  Returns one column ``__key``; NULL keys are never returned.
-    """
-    others = F.struct(*[fold_case(F.col(c)) for c in content_cols if c != key_col])
-    return (
-        df.groupBy(fold_case(F.col(key_col)).alias("__key"))
-        .agg(F.min(others).alias("__lo"), F.max(others).alias("__hi"))
-        .filter(F.col("__key").isNotNull() & (F.col("__lo") != F.col("__hi")))
-        .select("__key")
-    )

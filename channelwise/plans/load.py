@@ -45,9 +45,10 @@ from channelwise.operators.constraints import (
     passed,
     too_long,
     flag_keys,
+    repeated_keys,
     with_reasons,
 )
-from channelwise.operators.copies import copy_survivors, keys_shared_by_groups
+from channelwise.operators.copies import copy_survivors
 from channelwise.session import bounded_broadcast
 from channelwise.sources.staging import (
     read_channels,
@@ -101,8 +102,13 @@ def resolve_channel(
 # --------------------------------------------------------------------------- orders
 
 
-def _typed_orders_detail(staged: DataFrame, channels: DataFrame) -> DataFrame:
-    survivors = copy_survivors(staged.select(*SOURCE_ORDER, *ORDER_COLUMNS), ORDER_COLUMNS)
+def order_survivors(staged: DataFrame) -> DataFrame:
+    """First row of each order copy group: source position and the raw text."""
+    return copy_survivors(staged.select(*SOURCE_ORDER, *ORDER_COLUMNS), ORDER_COLUMNS)
+
+
+def _typed_orders_detail(staged: DataFrame, channels: DataFrame, survivors: DataFrame | None = None) -> DataFrame:
+    survivors = order_survivors(staged) if survivors is None else survivors
     resolved = resolve_channel(survivors, channel_lookup(channels))
     return resolved.select(
         "export_file",
@@ -145,8 +151,11 @@ def load_orders(staged: DataFrame, channels: DataFrame) -> LoadResult:
     over-long id, customer or product, or a transaction id another survivor
     shares (compared ignoring case); every version of such an id is rejected.
     """
-    typed = _typed_orders_detail(staged, channels)
-    conflicts = keys_shared_by_groups(staged, "transaction_id", ORDER_COLUMNS)
+    survivors = order_survivors(staged)
+    typed = _typed_orders_detail(staged, channels, survivors)
+    # Counting ids over the survivors reuses their shuffle instead of a new
+    # pass over the staged rows; the count is combined map-side.
+    conflicts = repeated_keys(survivors, F.col("transaction_id"))
     typed = flag_keys(typed, F.col("transaction_id"), conflicts, "key_conflict")
     checks = [
         Check("bad_order_timestamp", F.col("order_timestamp").isNull()),

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 100_000
+# A dimension is broadcast only when its estimated size is at most this many bytes.
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -26,12 +26,24 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has <= ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Spark's own size estimate of ``df`` (from file sizes), or None if unknown."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
-    The check reads at most ``max_rows + 1`` rows (Parquet answers it from
-    footers).  A larger table is returned unmarked, so Spark plans an ordinary
-    shuffle join instead of shipping it to every executor.
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size is known to be small.
+
+    The bound is Spark's plan statistics (on-disk size of the files read,
+    scaled by its compression factor; no job runs).  A larger or unknown
+    relation is returned unmarked, so Spark plans an ordinary shuffle join
+    instead of shipping it to every executor.  Unlike relying on the session's
+    automatic broadcast threshold, this keeps tiny dimensions broadcast even
+    when that threshold is switched off, so facts are never shuffled on a
+    key with a handful of values.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = estimated_bytes(df)
+    return F.broadcast(df) if size is not None and size <= max_bytes else df

@@ -49,9 +49,25 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer input splits than the cluster has cores.
+
+    A large export written as one Parquet row group is read by a single task,
+    which would then also parse and pre-aggregate every row.  Such a scan is
+    redistributed by a hash of the source position (deterministic on retry,
+    unlike round-robin, and without round-robin's per-task sort); a scan with
+    enough splits (the normal case on a cluster) is returned unchanged,
+    without an extra shuffle.
+    """
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, "export_file", "line_no")
+    return df
+
+
 def read_staged(spark: SparkSession, base: str, name: str) -> DataFrame:
     """A staged export table (``staging_orders``, ``staging_spend``, ``staging_alerts``)."""
-    return spark.read.schema(STAGING_SCHEMAS[name]).parquet(table_path(base, name))
+    return spread(spark, spark.read.schema(STAGING_SCHEMAS[name]).parquet(table_path(base, name)))
 
 
 def read_staging_orders(spark: SparkSession, base: str) -> DataFrame:
