@@ -315,7 +315,9 @@ def all_issues(
 
 def report_frame(issues: DataFrame) -> DataFrame:
     """``(position, stage, issue)`` in report order, numbered across tasks."""
-    numbered = number_rows(issues, ["grp", "k1", "k2", "export_file"], [F.col("line_no")])
+    numbered = number_rows(
+        issues, ["grp", "k1", "k2", "export_file"], [F.col("line_no")], materialize=True
+    )
     return numbered.select("position", "stage", "issue")
 
 
