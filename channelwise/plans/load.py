@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from channelwise.config import (
     ALERT_COLUMNS,
+    CHANNELS,
     MAX_CAMPAIGN_LEN,
     MAX_ID_LEN,
     MAX_METRIC_LEN,
@@ -80,6 +81,37 @@ class LoadResult:
     accepted: DataFrame
 
 
+class LoadRejected(ValueError):
+    """Raised by a load in ``fail`` mode when any row breaks a constraint."""
+
+
+def enforce(result: LoadResult, on_error: str = "quarantine") -> LoadResult:
+    """Apply the error policy of a load.
+
+    ``quarantine`` (the default) keeps going and sets bad rows aside;
+    ``fail`` raises when any row was rejected, naming the first few with
+    their reasons, so nothing is written from a load that is not clean.
+    """
+    if on_error == "quarantine":
+        return result
+    if on_error != "fail":
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    sample = result.rejected.limit(5).collect()
+    if sample:
+        detail = "; ".join(f"{r.export_file}:{r.line_no} {list(r.reasons)}" for r in sample)
+        raise LoadRejected(f"rows break load constraints: {detail}")
+    return result
+
+
+def seed_channels(spark: SparkSession, names: tuple[str, ...] = CHANNELS) -> DataFrame:
+    """The channel dimension built from names: ids 1..n in the given order."""
+    if len(set(names)) != len(names) or any(not n for n in names):
+        raise ValueError("channel names must be unique and not empty")
+    return spark.createDataFrame(
+        [(i, n) for i, n in enumerate(names, start=1)], "channel_id int, channel_name string"
+    )
+
+
 def channel_lookup(channels: DataFrame, allowed: tuple[str, ...] | None = None) -> DataFrame:
     """``(__channel_key, channel_id)``: upper-cased names to ids, broadcast if small."""
     dim = channels
@@ -143,7 +175,7 @@ def typed_orders_frame(staged: DataFrame, channels: DataFrame) -> DataFrame:
     )
 
 
-def load_orders(staged: DataFrame, channels: DataFrame) -> LoadResult:
+def load_orders(staged: DataFrame, channels: DataFrame, on_error: str = "quarantine") -> LoadResult:
     """Split order survivors into the orders fact and the quarantine.
 
     A survivor is rejected for a bad timestamp, a non-blank revenue that is
@@ -178,7 +210,7 @@ def load_orders(staged: DataFrame, channels: DataFrame) -> LoadResult:
         *[F.col(f"raw_{c}").alias(c) for c in ORDER_COLUMNS],
         REASONS,
     )
-    return LoadResult(loaded, rejected, accepted)
+    return enforce(LoadResult(loaded, rejected, accepted), on_error)
 
 
 # --------------------------------------------------------------------------- spend
@@ -207,7 +239,7 @@ def typed_spend_frame(staged: DataFrame, channels: DataFrame) -> DataFrame:
     )
 
 
-def load_spend(staged: DataFrame, channels: DataFrame) -> LoadResult:
+def load_spend(staged: DataFrame, channels: DataFrame, on_error: str = "quarantine") -> LoadResult:
     """Split spend survivors into the spend fact (paid channels) and the quarantine."""
     typed = _typed_spend_detail(staged, channels)
     checks = [
@@ -226,7 +258,7 @@ def load_spend(staged: DataFrame, channels: DataFrame) -> LoadResult:
     rejected = failed(checked).select(
         "export_file", "line_no", *[F.col(f"raw_{c}").alias(c) for c in SPEND_COLUMNS], REASONS
     )
-    return LoadResult(loaded, rejected, accepted)
+    return enforce(LoadResult(loaded, rejected, accepted), on_error)
 
 
 # --------------------------------------------------------------------------- alerts
@@ -249,7 +281,7 @@ def typed_alerts_frame(staged: DataFrame, channels: DataFrame) -> DataFrame:
     )
 
 
-def load_alerts(staged: DataFrame, channels: DataFrame) -> LoadResult:
+def load_alerts(staged: DataFrame, channels: DataFrame, on_error: str = "quarantine") -> LoadResult:
     """Split staged alerts into the alerts fact and the quarantine."""
     typed = typed_alerts_frame(staged, channels)
     checks = [
@@ -266,7 +298,7 @@ def load_alerts(staged: DataFrame, channels: DataFrame) -> LoadResult:
     rejected = failed(checked).select(
         "export_file", "line_no", *[F.col(f"raw_{c}").alias(c) for c in ALERT_COLUMNS], REASONS
     )
-    return LoadResult(loaded, rejected, accepted)
+    return enforce(LoadResult(loaded, rejected, accepted), on_error)
 
 
 # --------------------------------------------------------------------------- jobs

@@ -16,17 +16,18 @@ import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from channelwise.config import DEFAULT_AS_OF
+from channelwise.functions.parse import ntz_literal
 from channelwise.plans import metrics, qa
 from channelwise.plans.load import load_alerts, load_orders, load_spend
 from channelwise.plans.quality_log import order_log_entries, spend_log_entries
 from channelwise.sources.sinks import (
+    append_log,
     ensure_namespace,
-    next_id_base,
     register_table,
+    register_views,
     warehouse_root,
     write_by_month,
     write_table,
@@ -51,8 +52,13 @@ def run_warehouse_load(
     root: str | None = None,
     as_of: dt.datetime = DEFAULT_AS_OF,
     namespace: str = NAMESPACE,
+    on_error: str = "quarantine",
 ) -> list[tuple[str, int]]:
-    """Load the warehouse from the staged exports; returns rows written per table."""
+    """Load the warehouse from the staged exports; returns rows written per table.
+
+    With ``on_error="fail"`` every load is validated before anything is
+    written, and a load with a rejected row raises instead.
+    """
     root = (root or warehouse_root(spark, namespace)).rstrip("/")
     ensure_namespace(spark, namespace, root)
     channels = read_channels(spark, data_dir)
@@ -66,24 +72,14 @@ def run_warehouse_load(
         written.append((name, rows))
         register_table(spark, namespace, name, f"{root}/{name}")
 
-    put("channels", write_table(channels, f"{root}/channels"))
+    orders = load_orders(staged_orders, channels, on_error)
+    spend = load_spend(staged_spend, channels, on_error)
+    alerts = load_alerts(staged_alerts, channels, on_error)
 
+    put("channels", write_table(channels, f"{root}/channels"))
     log_path = f"{root}/data_quality_log"
-    base = next_id_base(spark, log_path, "log_id")
     entries = order_log_entries(staged_orders).unionByName(spend_log_entries(staged_spend))
-    stamped = entries.select(
-        (F.lit(base) + F.monotonically_increasing_id()).alias("log_id"),
-        "source_table",
-        "issue_type",
-        "row_identifier",
-        "detail",
-        F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz").alias("logged_at"),
-    )
-    log_rows = write_table(stamped, log_path, mode="append")
-
-    orders = load_orders(staged_orders, channels)
-    spend = load_spend(staged_spend, channels)
-    alerts = load_alerts(staged_alerts, channels)
+    log_rows = append_log(spark, entries.withColumn("logged_at", ntz_literal(as_of)), log_path)
     put("orders", write_by_month(orders.loaded, f"{root}/orders", "order_timestamp", ["channel_id"], "order_month"))
     put("spend", write_by_month(spend.loaded, f"{root}/spend", "spend_date", ["channel_id"], "spend_month"))
     put("alerts", write_by_month(alerts.loaded, f"{root}/alerts", "alert_date", ["channel_id", "metric"], "alert_month"))
@@ -125,8 +121,7 @@ def run_dashboard_refresh(
     try:
         daily_rev = metrics.daily_revenue_frame(orders, channels)
         daily_sp = metrics.daily_spend_frame(spend, channels)
-        daily_rev.createOrReplaceTempView("daily_revenue")
-        daily_sp.createOrReplaceTempView("daily_spend")
+        register_views({"daily_revenue": daily_rev, "daily_spend": daily_sp})
         scorecard = metrics.channel_scorecard_frame(orders, spend, channels)
         write_table(scorecard, f"{out}/channel_scorecard")
         write_table(metrics.kpi_totals_frame(scorecard), f"{out}/kpi_totals")

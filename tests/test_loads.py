@@ -151,3 +151,26 @@ def test_day_without_revenue_has_null_total_and_ratio(spark):
     spend = load_spend(staged(spark, "staging_spend", [("01/05/2026", "Google Ads", "C", "1.00", "0.00")]), ch).loaded
     roas = daily_roas_frame(daily_revenue_frame(orders, ch), daily_spend_frame(spend, ch)).collect()
     assert [(r.total_revenue, r.roas) for r in roas] == [(None, None)]
+
+
+def test_fail_mode_raises_instead_of_quarantining(spark):
+    import pytest
+
+    from channelwise.plans.load import LoadRejected
+
+    ch = channels(spark)
+    clean = staged(spark, "staging_orders", [ORDER])
+    assert load_orders(clean, ch, on_error="fail").loaded.count() == 1
+    bad = staged(spark, "staging_orders", [ORDER, _order(transaction_id="T2", channel="TikTok")])
+    with pytest.raises(LoadRejected, match="unknown_channel"):
+        load_orders(bad, ch, on_error="fail")
+
+
+def test_seeded_channel_dimension(spark):
+    import pytest
+
+    from channelwise.plans.load import seed_channels
+
+    assert [tuple(r) for r in seed_channels(spark).collect()] == [(1, "Google Ads"), (2, "Meta Ads"), (3, "Email"), (4, "Organic")]
+    with pytest.raises(ValueError):
+        seed_channels(spark, ("Email", "Email"))
