@@ -12,10 +12,12 @@ zero or missing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelwise.config import PAID_CHANNELS, UNPAID_CHANNELS
+from channelwise.config import DEFAULT_AS_OF, EARLIEST_VALID, PAID_CHANNELS, UNPAID_CHANNELS
 from channelwise.plans.load import alerts_result, orders_result, spend_result
 from channelwise.session import bounded_broadcast
 from channelwise.sources.staging import read_channels
@@ -220,6 +222,24 @@ def missing_spend_days_frame(
     )
 
 
+def missing_order_days_frame(
+    orders: DataFrame, channels: DataFrame, first_day: dt.date, last_day: dt.date
+) -> DataFrame:
+    """Per channel, days inside its order-date span (within the plausible range) without orders.
+
+    Each channel's span is expanded into its days (a few thousand at most)
+    and the days that have accepted orders are removed with an anti join.
+    """
+    days = (
+        _named(orders, channels)
+        .select(F.to_date("order_timestamp").alias("day"), "channel_name")
+        .filter(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+    )
+    spans = days.groupBy("channel_name").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    calendar = spans.select("channel_name", F.explode(F.sequence("lo", "hi")).alias("day"))
+    return calendar.join(days.distinct(), ["channel_name", "day"], "left_anti")
+
+
 def approx_channel_customers_frame(
     orders: DataFrame, channels: DataFrame, rsd: float = 0.01
 ) -> DataFrame:
@@ -330,6 +350,15 @@ def missing_spend_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def missing_order_days(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Per channel, days without accepted orders between its first and last order day."""
+    return missing_order_days_frame(
+        _orders(spark, data_dir), read_channels(spark, data_dir), EARLIEST_VALID.date(), as_of.date()
+    )
+
+
 def approx_channel_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct customers per channel and month."""
     return approx_channel_customers_frame(_orders(spark, data_dir), read_channels(spark, data_dir))

@@ -144,3 +144,17 @@ SELECT coalesce(o.day, s.day) AS day, coalesce(o.channel_name, s.channel_name) A
 FROM o FULL OUTER JOIN s ON o.day = s.day AND o.channel_name = s.channel_name
 WHERE o.day IS NULL OR s.day IS NULL"""
 )
+
+MISSING_ORDER_DAYS_SQL = (
+    METRIC_CTES
+    + """
+, d AS (SELECT DISTINCT CAST(o.order_timestamp AS DATE) AS day, c.channel_name
+        FROM clean_orders o JOIN channels c ON o.channel_id = c.channel_id
+        WHERE CAST(o.order_timestamp AS DATE) BETWEEN DATE '2020-01-01' AND DATE '2026-07-01'),
+spans AS (SELECT channel_name, min(day) AS lo, max(day) AS hi FROM d GROUP BY 1),
+calendar AS (SELECT channel_name, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day
+             FROM spans)
+SELECT channel_name, day FROM calendar
+EXCEPT
+SELECT channel_name, day FROM d"""
+)
