@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the post-load audits and the quality log."""
+"""Expected results of the post-load audits and the quality log, as DuckDB SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse loads.
+"""Expected results of the warehouse loads, as DuckDB SQL.
 
 Each constant states, over tables registered under their own names
 (``staging_orders``, ``staging_spend``, ``staging_alerts``, ``channels``),

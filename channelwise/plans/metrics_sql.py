@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the channel metrics.
+"""Expected results of the channel metrics, as DuckDB SQL.
 
 Built on the load CTEs of ``load_sql``.  DuckDB divides decimals as doubles,
 so ratios are computed exactly in integer cents and rounded half up:

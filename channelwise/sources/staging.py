@@ -1,4 +1,4 @@
-"""Readers for the raw marketing exports and the small reference tables.
+"""Readers for the raw marketing exports and the small lookup tables.
 
 Staged exports keep every business column as text, exactly as it stood in
 the CSV cell, plus three lineage columns (file, line, load time).  They are
