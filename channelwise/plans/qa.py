@@ -31,6 +31,7 @@ from channelwise.functions.render import fixed2, py_str, with_py_float_repr
 from channelwise.functions.text import fold_case, strip_whitespace, title_case
 from channelwise.operators.numbering import number_rows
 from channelwise.plans import schema_check
+from channelwise.sources.sinks import write_issue_report
 from channelwise.sources.staging import read_schema_contract, read_staging_orders
 
 STAGES = ("schema", "standardization", "validation")
@@ -437,6 +438,30 @@ def qa_report(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_A
     return report_frame(issues(spark, data_dir, as_of))
 
 
+def run_qa_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    run_at: dt.datetime | None = None,
+    single_file: bool = False,
+) -> str:
+    """Run the QA track: write the issue report and print its summary.
+
+    The issues are materialized once (checkpoint) and feed both the report
+    file and the summary.  Prints the total, then the count per stage,
+    largest first.  Returns the report path.
+    """
+    materialized = issues(spark, data_dir, as_of).checkpoint(eager=True)
+    path = write_issue_report(report_frame(materialized), out_dir, run_at, single_file)
+    summary = {r.stage: r.issues for r in stage_summary_frame(materialized).collect()}
+    print(f"Total issues flagged: {summary.pop('total', 0)}")
+    for stage, n in sorted(summary.items(), key=lambda kv: (-kv[1], kv[0])):
+        print(f"{stage} {n}")
+    print(f"Report written to: {path}")
+    return path
+
+
 def qa_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total issues and issues per stage."""
     return stage_summary_frame(issues(spark, data_dir))

@@ -172,3 +172,14 @@ def test_issue_report_file_round_trip(spark, small_dir, scratch_dir):
     empty = write_issue_report(report.limit(0), scratch_dir, dt.datetime(2026, 7, 1, 8, 31, 0), single_file=True)
     text = "".join(open(os.path.join(empty, f)).read() for f in sorted(os.listdir(empty)) if f.startswith("part-"))
     assert text.strip() == "stage,issue"
+
+
+def test_qa_job_writes_report_and_prints_summary(spark, small_dir, scratch_dir, capsys):
+    path = qa.run_qa_report(spark, small_dir, scratch_dir, run_at=dt.datetime(2026, 7, 1, 9, 0, 0))
+    printed = capsys.readouterr().out.splitlines()
+    total = qa.qa_report(spark, small_dir).count()
+    assert printed[0] == f"Total issues flagged: {total}"
+    back = spark.read.option("header", True).option("escape", '"').csv(path)
+    assert back.count() == total
+    counts = [int(line.split()[-1]) for line in printed[1:-1]]
+    assert counts == sorted(counts, reverse=True) and sum(counts) == total
