@@ -6,9 +6,10 @@ the first row in source order (export file, line).  Rows replayed from a file
 written twice share a source position and are identical, so ties between
 them never change the result.
 
-Both operators are aggregations, not windows over raw rows: Spark combines
-each group map-side before the shuffle, so one group holding a large share of
-all rows (a replayed batch, a runaway retry) never lands whole in one task.
+Neither operator lets one group land whole in a task: survivors use a
+window group limit that Spark applies map-side before the shuffle, and extra
+copies are counted by aggregation first, so a group holding a large share of
+all rows (a replayed batch, a runaway retry) is reduced before it moves.
 """
 
 from __future__ import annotations
@@ -32,13 +33,19 @@ def copy_survivors(
     content_cols: Sequence[str],
     order_cols: Sequence[str] = SOURCE_ORDER,
 ) -> DataFrame:
-    """One row per copy group: its first row in source order, all columns kept."""
-    columns = df.columns
-    ordered = list(order_cols) + [c for c in columns if c not in order_cols]
-    first = df.groupBy(*_group_keys(content_cols)).agg(
-        F.min(F.struct(*[F.col(c) for c in ordered])).alias("__first")
+    """One row per copy group: its first row in source order, all columns kept.
+
+    Written as ``row_number() = 1`` over the group, which Spark plans as a
+    group limit applied on both sides of the shuffle: each task keeps only
+    the first row of every group it holds before anything moves, so a huge
+    group shrinks to one row per task first.
+    """
+    first = Window.partitionBy(*_group_keys(content_cols)).orderBy(*[F.col(c) for c in order_cols])
+    return (
+        df.withColumn("__copy_rank", F.row_number().over(first))
+        .filter(F.col("__copy_rank") == 1)
+        .drop("__copy_rank")
     )
-    return first.select([F.col(f"__first.{c}").alias(c) for c in columns])
 
 
 def extra_copies(
