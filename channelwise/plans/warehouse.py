@@ -68,9 +68,9 @@ def run_warehouse_load(
 
     written: list[tuple[str, int]] = []
 
-    def put(name: str, rows: int) -> None:
+    def put(name: str, rows: int, partitioned: bool = False) -> None:
         written.append((name, rows))
-        register_table(spark, namespace, name, f"{root}/{name}")
+        register_table(spark, namespace, name, f"{root}/{name}", partitioned)
 
     orders = load_orders(staged_orders, channels, on_error)
     spend = load_spend(staged_spend, channels, on_error)
@@ -80,9 +80,9 @@ def run_warehouse_load(
     log_path = f"{root}/data_quality_log"
     entries = order_log_entries(staged_orders).unionByName(spend_log_entries(staged_spend))
     log_rows = append_log(spark, entries.withColumn("logged_at", ntz_literal(as_of)), log_path)
-    put("orders", write_by_month(orders.loaded, f"{root}/orders", "order_timestamp", ["channel_id"], "order_month"))
-    put("spend", write_by_month(spend.loaded, f"{root}/spend", "spend_date", ["channel_id"], "spend_month"))
-    put("alerts", write_by_month(alerts.loaded, f"{root}/alerts", "alert_date", ["channel_id", "metric"], "alert_month"))
+    put("orders", write_by_month(orders.loaded, f"{root}/orders", "order_timestamp", ["channel_id"], "order_month"), True)
+    put("spend", write_by_month(spend.loaded, f"{root}/spend", "spend_date", ["channel_id"], "spend_month"), True)
+    put("alerts", write_by_month(alerts.loaded, f"{root}/alerts", "alert_date", ["channel_id", "metric"], "alert_month"), True)
     put("orders_rejected", write_table(orders.rejected, f"{root}/orders_rejected"))
     put("spend_rejected", write_table(spend.rejected, f"{root}/spend_rejected"))
     put("alerts_rejected", write_table(alerts.rejected, f"{root}/alerts_rejected"))
