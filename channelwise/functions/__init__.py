@@ -1,0 +1 @@
+"""Column expressions: parsers, text normalisation and value rendering."""
