@@ -314,10 +314,19 @@ def all_issues(
     return out
 
 
-def report_frame(issues: DataFrame) -> DataFrame:
+# Issues of one rule in one export file are numbered in blocks of this many lines,
+# so even a very large file is numbered by many tasks.
+LINES_PER_BLOCK = 1_000_000
+
+
+def report_frame(issues: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """``(position, stage, issue)`` in report order, numbered across tasks."""
+    blocked = issues.withColumn("__line_block", F.floor(F.col("line_no") / lines_per_block))
     numbered = number_rows(
-        issues, ["grp", "k1", "k2", "export_file"], [F.col("line_no")], materialize=True
+        blocked,
+        ["grp", "k1", "k2", "export_file", "__line_block"],
+        [F.col("line_no")],
+        materialize=True,
     )
     return numbered.select("position", "stage", "issue")
 

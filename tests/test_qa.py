@@ -183,3 +183,10 @@ def test_qa_job_writes_report_and_prints_summary(spark, small_dir, scratch_dir,
     assert back.count() == total
     counts = [int(line.split()[-1]) for line in printed[1:-1]]
     assert counts == sorted(counts, reverse=True) and sum(counts) == total
+
+
+def test_numbering_blocks_do_not_change_the_order(spark, small_dir):
+    issues = qa.issues(spark, small_dir)
+    whole = [(r.stage, r.issue) for r in qa.report_frame(issues).orderBy("position").collect()]
+    blocked = [(r.stage, r.issue) for r in qa.report_frame(issues, lines_per_block=7).orderBy("position").collect()]
+    assert blocked == whole
