@@ -31,6 +31,7 @@ from channelwise.functions.render import fixed2, py_str, with_py_float_repr
 from channelwise.functions.text import fold_case, strip_whitespace, title_case
 from channelwise.operators.numbering import number_rows
 from channelwise.plans import schema_check
+from channelwise.session import materialized
 from channelwise.sources.sinks import write_issue_report
 from channelwise.sources.staging import read_schema_contract, read_staging_orders
 
@@ -461,9 +462,9 @@ def run_qa_report(
     file and the summary.  Prints the total, then the count per stage,
     largest first.  Returns the report path.
     """
-    materialized = issues(spark, data_dir, as_of).checkpoint(eager=True)
-    path = write_issue_report(report_frame(materialized), out_dir, run_at, single_file)
-    summary = {r.stage: r.issues for r in stage_summary_frame(materialized).collect()}
+    found = materialized(issues(spark, data_dir, as_of))
+    path = write_issue_report(report_frame(found), out_dir, run_at, single_file)
+    summary = {r.stage: r.issues for r in stage_summary_frame(found).collect()}
     print(f"Total issues flagged: {summary.pop('total', 0)}")
     for stage, n in sorted(summary.items(), key=lambda kv: (-kv[1], kv[0])):
         print(f"{stage} {n}")

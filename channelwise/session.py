@@ -47,3 +47,16 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> Da
     """
     size = estimated_bytes(df)
     return F.broadcast(df) if size is not None and size <= max_bytes else df
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder and read back.
+
+    Used where a costly intermediate is read twice.  When the session has no
+    checkpoint folder configured, ``df`` is returned unchanged (it is then
+    recomputed by each reader): jobs never pick a machine-local folder
+    themselves.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)
