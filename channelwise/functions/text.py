@@ -49,15 +49,13 @@ def strip_whitespace(c: Column | str) -> Column:
 def title_case(c: Column | str) -> Column:
     """Title-case each run of letters, like Python's ``str.title``.
 
-    ``initcap`` alone only starts words after spaces (``google_ads`` would
-    give ``Google_ads``), so the text is cut into letter and non-letter runs,
-    each run is capitalised on its own, and the runs are joined again.
+    ``initcap`` only starts words after spaces (``google_ads`` would give
+    ``Google_ads``).  So a space is first inserted after every non-letter,
+    ``initcap`` runs, and exactly those inserted spaces are removed again --
+    all in built-in, code-generated expressions.
     """
-    runs = F.regexp_extract_all(col_of(c), F.lit("(\\p{L}+|\\P{L}+)"), 1)
-    return F.when(
-        col_of(c).isNotNull(),
-        F.array_join(F.transform(runs, lambda r: F.initcap(r)), ""),
-    )
+    spaced = F.regexp_replace(col_of(c), r"(\P{L})", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
 
 
 def canonical_key(c: Column | str, underscores_as_spaces: bool = False) -> Column:

@@ -112,3 +112,10 @@ def test_float_rendering_only_where_asked(spark):
     df = _one_col(spark, [1.5, -2.0], "double")
     out = with_py_float_repr(df, "v", "r", F.col("v") < 0)
     assert [r.r for r in out.collect()] == [None, "-2.0"]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(list("aZé_ -3\tÉ\u00a0xǆ")), max_size=12), min_size=1, max_size=40))
+def test_title_case_matches_python(spark, values):
+    got = [r[0] for r in _one_col(spark, values).select(title_case("v")).collect()]
+    assert got == [v.title() for v in values]
