@@ -88,3 +88,16 @@ def test_reasons_name_every_failed_check(spark):
     )
     assert sorted(tuple(r.reasons) for r in failed(checked).collect()) == [("missing_a",), ("missing_b",), ("negative_a",)]
     assert passed(checked).count() == 0
+
+
+def test_hot_copy_group_is_reduced_before_the_shuffle(spark):
+    # A third of all rows repeat one order line (as a runaway retry would).
+    hot = [("hot.csv", 2 + i, "TXN1", "same") for i in range(3000)]
+    rest = [("f.csv", 2 + i, f"TXN{i + 10}", "x") for i in range(6000)]
+    df = spark.createDataFrame(hot + rest, SCHEMA).repartition(8)
+    survivors = copy_survivors(df, ["k", "v"])
+    assert survivors.count() == 6001
+    assert [tuple(r) for r in survivors.filter("k = 'TXN1'").collect()] == [("hot.csv", 2, "TXN1", "same")]
+    assert extra_copies(df, ["k", "v"], F.col("k")).count() == 2999
+    plan = survivors._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
