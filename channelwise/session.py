@@ -60,3 +60,26 @@ def materialized(df: DataFrame) -> DataFrame:
     if not df.sparkSession.sparkContext.getCheckpointDir():
         return df
     return df.checkpoint(eager=True)
+
+
+# Shuffle partitions are sized so each holds about this much data.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, cores: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Spark settings for a run over ``input_bytes`` of staged exports.
+
+    Shuffle partitions are set so each holds about ``target_bytes`` (and at
+    least two per core), adaptive execution may coalesce small ones and split
+    skewed join partitions, and file splits stay at 128 MB.  Apply with
+    ``for k, v in sizing_conf(...).items(): spark.conf.set(k, v)``.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+    }
