@@ -48,8 +48,10 @@ def leading_digits(part: TextSlice, depth: int = DEPTH, gram: int = GRAM) -> tup
     fresh[1:] &= ~((low[1:] == low[:-1]) & inside[:-1] & (text_of[1 : len(low)] == text_of[: len(low) - 1]))
     first = np.flatnonzero(fresh)
     ends = np.append(first[1:], len(low))
-    counts = np.add.reduceat(inside.astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
-    return low[first], first, np.minimum(counts, ends - first)
+    counts = np.minimum(np.add.reduceat(inside.astype(np.int64), first) if len(first) else first, ends - first)
+    parts = -(-counts // width)  # in repetitive text a run is longer than a window; it is cut there
+    number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    return np.repeat(low[first], parts), np.repeat(first, parts) + width * number, np.minimum(np.repeat(counts, parts) - width * number, width)
 
 
 def equal_windows(data: np.ndarray, starts: np.ndarray, depth: int = DEPTH) -> np.ndarray:
@@ -71,3 +73,128 @@ def equal_windows(data: np.ndarray, starts: np.ndarray, depth: int = DEPTH) -> n
             return group
     group[live] = tie
     return group
+
+
+def _digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id, text`` to one row for each run: its digit, and its place (first byte * 64 + number of windows)."""
+    for b in batches:
+        ids = b.column(0).to_numpy(zero_copy_only=False)
+        for part in slices(b.column(1)):
+            digit, first, count = leading_digits(part)
+            text = np.searchsorted(part.offsets, first, side="right") - 1
+            at = (first - part.offsets[text]) * 64 + count
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(digit.view(np.int64)), pa.array(ids[part.first_row + text].astype(np.int64)), pa.array(at.astype(np.int64))], ["digit", "doc_id", "at"])
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id, text, runs`` to one row for each run, with the bytes that its windows cover."""
+    for b in batches:
+        for doc_id, text, runs in zip(b.column(0).to_pylist(), b.column(1), b.column(2)):
+            raw = text.as_py().encode("utf-8", "surrogatepass")
+            digit, at = (runs.values.field(k).to_numpy() for k in ("digit", "at"))
+            pieces = [raw[a // 64 : a // 64 + a % 64 + DEPTH - 1] for a in at.tolist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(at), doc_id, np.int64)), pa.array(digit), pa.array(at), pa.array(pieces, pa.binary())], ["doc_id", "digit", "at", "piece"])
+
+
+def _sorted_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows ``digit, piece, first_id`` in order of digit: adds ``seen``, a bit for each window that an earlier document has."""
+
+    def solve(rows: pa.Table) -> pa.RecordBatch:
+        rows = rows.combine_chunks()
+        pieces, first = rows["piece"].to_pylist(), rows["first_id"].to_numpy()
+        counts = np.array([len(p) - DEPTH + 1 for p in pieces])
+        begins = np.cumsum([0, *map(len, pieces)])[:-1]
+        owner = np.repeat(np.arange(len(pieces)), counts)
+        offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+        group = equal_windows(np.frombuffer(b"".join(pieces), np.uint8), begins[owner] + offset)
+        tied = group >= 0
+        lowest = np.full(group.max(initial=-1) + 1, np.iinfo(np.int64).max)
+        np.minimum.at(lowest, group[tied], first[owner[tied]])
+        hit = np.flatnonzero(tied)[lowest[group[tied]] < first[owner[tied]]]
+        seen = np.zeros(len(pieces), np.int64)
+        np.bitwise_or.at(seen, owner[hit], np.int64(1) << offset[hit])
+        return pa.RecordBatch.from_arrays([rows["digit"].combine_chunks(), rows["piece"].combine_chunks(), pa.array(first), pa.array(seen)], ["digit", "piece", "first_id", "seen"])
+
+    held: list[pa.RecordBatch] = []
+    for b in batches:
+        if not b.num_rows:
+            continue
+        digits = b.column(0).to_numpy()
+        last = int(np.searchsorted(digits, digits[-1]))  # rows of the last digit may go on in the next batch
+        if last or held and held[-1].column(0)[-1].as_py() != digits[0]:
+            if ready := [*held, *([b.slice(0, last)] if last else [])]:
+                yield solve(pa.Table.from_batches(ready))
+            held = []
+        held.append(b.slice(last))
+    if held:
+        yield solve(pa.Table.from_batches(held))
+
+
+def cut(raw: bytes, runs: list[tuple[int, int]], copy: bool) -> tuple[bytes, list[tuple[int, int]]]:
+    """The bytes that stay, and the removed ranges; each run is a place and the bits of its repeated windows."""
+    gone = np.zeros(len(raw) + 1, np.int64)
+    if copy and len(raw) >= DEPTH:
+        gone[0], gone[-1] = 1, -1
+    for at, seen in runs:
+        for i in range(at % 64):
+            if seen >> i & 1:
+                gone[at // 64 + i] += 1
+                gone[at // 64 + i + DEPTH] -= 1
+    removed = np.cumsum(gone)[:-1] > 0
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], removed, [False]]).astype(np.int8)))
+    return np.frombuffer(raw, np.uint8)[~removed].tobytes(), list(zip(edges[::2].tolist(), edges[1::2].tolist()))
+
+
+def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        out = []
+        for doc_id, text, copy, runs in zip(*(c.to_pylist() for c in b.columns)):
+            raw = (text or "").encode("utf-8", "surrogatepass")
+            kept, spans = cut(raw, [(r["at"], r["seen"]) for r in runs or ()], bool(copy))
+            out.append((doc_id, len(raw), len(raw) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+        kinds = [pa.int64()] * 4 + [pa.string()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 5, kinds)], names)
+
+
+def repeated_runs(documents: DataFrame) -> DataFrame:
+    """``doc_id, copy, runs`` of the documents that lose text: whole copies, and places with their repeated windows."""
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(F.octet_length("text") >= DEPTH)
+    key = texts.select("doc_id", F.md5("text").alias("key"))
+    first = key.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1")
+    copies = tables.stored(key.join(first, "key").filter("doc_id != first_id").select("doc_id").distinct(), "text-copies")
+    single = texts.join(copies, "doc_id", "left_anti")
+
+    dealt = single.mapInArrow(_digits, "digit long, doc_id long, at long").repartition("digit")
+    several = dealt.groupBy("digit").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high").select("digit")
+    open_runs = dealt.join(several.hint("shuffle_hash"), "digit").groupBy("doc_id").agg(F.collect_list(F.struct("digit", "at")).alias("runs"))
+    pieces = single.join(open_runs, "doc_id").select("doc_id", "text", "runs")
+    pieces = tables.stored(pieces.mapInArrow(_pieces, "doc_id long, digit long, at long, piece binary"), "open-windows")
+
+    # Equal pieces count once from here on, so a passage of many documents is sorted as one.
+    distinct = pieces.groupBy("digit", "piece").agg(F.min("doc_id").alias("first_id"))
+    ordered = distinct.repartition("digit").sortWithinPartitions("digit").select("digit", "piece", "first_id")
+    judged = ordered.mapInArrow(_sorted_windows, "digit long, piece binary, first_id long, seen long")
+    everything = F.lit(-1).cast("long")
+    marked = pieces.join(judged, ["digit", "piece"]).withColumn("seen", F.when(F.col("doc_id") > F.col("first_id"), everything).otherwise(F.col("seen")))
+    runs = marked.filter("seen != 0").groupBy("doc_id").agg(F.collect_list(F.struct("at", "seen")).alias("runs"))
+    return tables.stored(runs.select("doc_id", F.lit(False).alias("copy"), "runs").unionByName(
+        copies.select("doc_id", F.lit(True).alias("copy"), F.lit(None).cast(runs.schema["runs"].dataType).alias("runs"))), "repeated-runs")
+
+
+def remove_repeats(documents: DataFrame) -> DataFrame:
+    """What every document loses: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``.
+
+    Texts are UTF-8 bytes; NULL and empty texts have none, and texts under 50
+    bytes lose nothing.  The first document, by id, keeps a repeated string; a
+    string that repeats within one document only stays.
+    """
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(repeated_runs(documents), "doc_id", "left")
+    return rows.select("doc_id", "text", "copy", "runs").mapInArrow(_digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+
+
+def document_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Repeated text of all documents."""
+    return remove_repeats(tables.read(spark, base, "documents"))
