@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 
 from channelwise.functions.text import col_of, trim_spaces
 
+# Patterns end in \z: unlike $, it admits no line break after the value.
 # Day-first date and time with 1-2 digit day, month, hour and minute and a
 # four digit year, e.g. 1/5/2026 9:05 or 01/05/2026 09:05.
-DMY_HM = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
+DMY_HM = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})\z"
 # Day-first date, e.g. 1/5/2026 or 01/05/2026.
-DMY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+DMY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 # ISO date, e.g. 2026-05-01.
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 # Plain decimal: optional sign, digits, optional point and digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 # What is left of a lenient money string must look like a number.
-LENIENT_NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+LENIENT_NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 DATE_FORMATS = ("dmy", "iso")
 

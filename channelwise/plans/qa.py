@@ -455,21 +455,22 @@ def run_qa_report(
     as_of: dt.datetime = DEFAULT_AS_OF,
     run_at: dt.datetime | None = None,
     single_file: bool = False,
-) -> str:
+) -> tuple[str, DataFrame]:
     """Run the QA track: write the issue report and print its summary.
 
     The issues are materialized once (checkpoint) and feed both the report
     file and the summary.  Prints the total, then the count per stage,
-    largest first.  Returns the report path.
+    largest first.  Returns the report path and its numbered rows.
     """
     found = materialized(issues(spark, data_dir, as_of))
-    path = write_issue_report(report_frame(found), out_dir, run_at, single_file)
+    report = report_frame(found)
+    path = write_issue_report(report, out_dir, run_at, single_file)
     summary = {r.stage: r.issues for r in stage_summary_frame(found).collect()}
     print(f"Total issues flagged: {summary.pop('total', 0)}")
     for stage, n in sorted(summary.items(), key=lambda kv: (-kv[1], kv[0])):
         print(f"{stage} {n}")
     print(f"Report written to: {path}")
-    return path
+    return path, report
 
 
 def qa_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,19 +44,22 @@ def type_name(dt: T.DataType) -> str:
     return dt.simpleString()
 
 
-def _required_columns(path: str) -> set[str] | None:
-    """Columns the Parquet footer declares required, or None if unreadable here.
+def _required_columns(spark: SparkSession, path: str) -> set[str]:
+    """Columns that the table's Parquet footer declares required.
 
     Spark reads every file column as nullable, so the declared nullability is
-    taken from the footer itself.
+    taken from a footer, through the cluster's own file system.  A footer that
+    cannot be read is an error.
     """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    first = sorted(spark.read.parquet(path).inputFiles())[0]
+    where = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(first))
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(where, conf))
     try:
-        import pyarrow.dataset as ds
-
-        schema = ds.dataset(path, format="parquet").schema
-    except Exception:
-        return None
-    return {f.name for f in schema if not f.nullable}
+        fields = reader.getFooter().getFileMetaData().getSchema().getFields()
+        return {f.getName() for f in fields if str(f.getRepetition()) == "REQUIRED"}
+    finally:
+        reader.close()
 
 
 def describe_frame(spark: SparkSession, df: DataFrame, required: set[str] | None = None) -> DataFrame:
@@ -70,7 +73,7 @@ def describe_frame(spark: SparkSession, df: DataFrame, required: set[str] | None
 
 def describe_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The stored schema of table ``name`` under ``base``."""
-    return describe_frame(spark, read_stored(spark, base, name), _required_columns(table_path(base, name)))
+    return describe_frame(spark, read_stored(spark, base, name), _required_columns(spark, table_path(base, name)))
 
 
 def _business(described: DataFrame, lineage=LINEAGE) -> DataFrame:

@@ -16,15 +16,17 @@ import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from channelwise.config import DEFAULT_AS_OF
 from channelwise.functions.parse import ntz_literal
 from channelwise.plans import metrics, qa
-from channelwise.plans.load import load_alerts, load_orders, load_spend
-from channelwise.plans.quality_log import order_log_entries, spend_log_entries
+from channelwise.plans.load import LoadResult, alerts_result, load_alerts, load_orders, load_spend, orders_result, spend_result
+from channelwise.plans.quality_log import LOG_COLUMNS, order_log_entries, spend_log_entries
 from channelwise.sources.sinks import (
     append_log,
+    next_id_base,
     ensure_namespace,
     register_table,
     register_views,
@@ -99,6 +101,53 @@ def warehouse_load(
     return spark.createDataFrame(written, WRITTEN_SCHEMA)
 
 
+def _publish(spark: SparkSession, result: LoadResult, fact: str, root: str | None) -> DataFrame:
+    """Write a load's fact and quarantine, replacing their content; returns the stored fact."""
+    root = (root or warehouse_root(spark, NAMESPACE)).rstrip("/")
+    write_table(result.loaded, f"{root}/{fact}_table")
+    write_table(result.rejected, f"{root}/{fact}_table_rejected")
+    return spark.read.schema(result.loaded.schema).parquet(f"{root}/{fact}_table")
+
+
+def _log(spark: SparkSession, entries: DataFrame, root: str | None, as_of: dt.datetime) -> DataFrame:
+    """Append entries to the quality log; returns those of this run as stored."""
+    path = f"{(root or warehouse_root(spark, NAMESPACE)).rstrip('/')}/data_quality_log"
+    first = next_id_base(spark, path, "log_id")
+    append_log(spark, entries.withColumn("logged_at", ntz_literal(as_of)), path)
+    return spark.read.parquet(path).filter(F.col("log_id") >= first).select(LOG_COLUMNS)
+
+
+def orders_table(spark: SparkSession, data_dir: str, root: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Load the orders table and its quarantine, log the defects of the staged orders, and return the table.
+
+    A rerun replaces the table with the same rows and adds its log entries.
+    """
+    _log(spark, order_log_entries(read_staging_orders(spark, data_dir)), root, as_of)
+    return _publish(spark, orders_result(spark, data_dir), "orders", root)
+
+
+def spend_table(spark: SparkSession, data_dir: str, root: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Load the spend table and its quarantine, log the defects of the staged spend, and return the table."""
+    _log(spark, spend_log_entries(read_staging_spend(spark, data_dir)), root, as_of)
+    return _publish(spark, spend_result(spark, data_dir), "spend", root)
+
+
+def alerts_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the alerts table and its quarantine, and return the table."""
+    return _publish(spark, alerts_result(spark, data_dir), "alerts", root)
+
+
+def quality_log_append(spark: SparkSession, data_dir: str, root: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Append the defects of staged orders and spend to the quality log, and return the entries of this run."""
+    entries = order_log_entries(read_staging_orders(spark, data_dir)).unionByName(spend_log_entries(read_staging_spend(spark, data_dir)))
+    return _log(spark, entries, root, as_of)
+
+
+def issue_report(spark: SparkSession, data_dir: str, root: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Write the flagged-issues report, print its totals, and return its numbered rows."""
+    return qa.run_qa_report(spark, data_dir, f"{(root or warehouse_root(spark, NAMESPACE)).rstrip('/')}/reports", as_of)[1]
+
+
 def run_dashboard_refresh(
     spark: SparkSession,
     data_dir: str,

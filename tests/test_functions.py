@@ -119,3 +119,10 @@ def test_float_rendering_only_where_asked(spark):
 def test_title_case_matches_python(spark, values):
     got = [r[0] for r in _one_col(spark, values).select(title_case("v")).collect()]
     assert got == [v.title() for v in values]
+
+
+def test_values_with_a_line_break_do_not_parse(spark):
+    row = spark.range(1).select(
+        parse_dmy_hm(F.lit("1/5/2026 9:05\n")), parse_date(F.lit("2026-05-01\n")),
+        parse_date(F.lit("1/5/2026\r")), parse_decimal(F.lit("12.50\n")), parse_decimal(F.lit("12.50 ")).cast("string"))
+    assert list(row.first()) == [None, None, None, None, "12.50"]

@@ -1,117 +1,54 @@
-"""The QA track against an independent pandas implementation of its rules."""
+"""The QA track on invented order lines with hand-written issues, and its report on the test tables."""
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 import os
-import re
-from decimal import ROUND_HALF_UP, Decimal
-
-import pandas as pd
-import pyarrow.parquet as pq
-import pytest
 
 from channelwise.config import DEFAULT_AS_OF
 from channelwise.plans import qa, schema_check
 from channelwise.sources.sinks import write_issue_report
-
-TYPE_NAMES = {"string": "varchar", "large_string": "varchar", "int64": "bigint", "int32": "int", "double": "double"}
-
-
-def _s(x):
-    return "None" if x is None or (isinstance(x, float) and math.isnan(x)) else str(x)
-
-
-def _strip(x):
-    return None if x is None else x.strip()
-
-
-def _half_up(x: float) -> str:
-    return str(Decimal(repr(float(x))).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
-
-
-def pandas_report(data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> list[tuple[str, str]]:
-    """The flagged-issues report computed row by row with pandas."""
-    table = pq.read_table(os.path.join(data_dir, "staging_orders.parquet"))
-    contract = pq.read_table(os.path.join(data_dir, "schema_contract.parquet")).to_pandas()
-    contract = contract.sort_values("ordinal")
-    stored = {}
-    for f in table.schema:
-        t = str(f.type)
-        name = "datetime" if t.startswith("timestamp") else TYPE_NAMES.get(t, t)
-        stored[f.name] = (name, "YES" if f.nullable else "NO")
-    issues = []
-    for _, c in contract.iterrows():
-        col = c.column_name
-        if col not in stored:
-            issues.append(("schema", f"Missing column: {col}"))
-            continue
-        if stored[col][0] != c.data_type:
-            issues.append(("schema", f"{col}: expected type '{c.data_type}', found '{stored[col][0]}'"))
-        if stored[col][1] != c.is_nullable:
-            issues.append(("schema", f"{col}: expected nullable='{c.is_nullable}', found '{stored[col][1]}'"))
-    for col in stored:
-        if col not in set(contract.column_name) and col not in ("export_file", "line_no", "loaded_at"):
-            issues.append(("schema", f"Unexpected column found: {col}"))
-
-    df = table.to_pandas().sort_values(["export_file", "line_no"], kind="stable").reset_index(drop=True)
-    df = df.astype(object).where(df.notna(), None)
-    raw_groups = {}
-    for i, t in enumerate(df.transaction_id):
-        entry = raw_groups.setdefault(None if t is None else t.upper(), [i, t, 0])
-        entry[2] += 1
-    for first, spelling, n in sorted(raw_groups.values(), key=lambda e: e[0]):
-        if n > 1:
-            issues.append(("schema", f"Duplicate transaction_id '{_s(spelling)}' appears {n} times"))
-
-    tid = df.transaction_id.map(_strip)
-    cust = df.customer_id.map(_strip)
-    channel = df.channel.map(lambda x: None if x is None else x.strip().title())
-    ts = pd.to_datetime(df.order_timestamp, format="%d/%m/%Y %H:%M", errors="coerce")
-    rev = pd.to_numeric(df.revenue.map(lambda x: None if x is None else re.sub(r"[^0-9.\-]", "", x)), errors="coerce")
-    pre = [f"transaction_id {_s(t)}: " for t in tid]
-    for i in range(len(df)):
-        if pd.isna(ts[i]):
-            issues.append(("standardization", pre[i] + f"unparseable order_timestamp '{_s(df.order_timestamp[i])}'"))
-    for i in range(len(df)):
-        if pd.isna(rev[i]):
-            issues.append(("standardization", pre[i] + f"unparseable revenue '{_s(df.revenue[i])}'"))
-    for i in range(len(df)):
-        if not pd.isna(rev[i]) and rev[i] <= 0:
-            issues.append(("standardization", pre[i] + f"non-positive revenue {float(rev[i])!r}"))
-    seen = {}
-    for i, t in enumerate(tid):
-        seen.setdefault(t, []).append(i)
-    for t, idx in sorted(seen.items(), key=lambda kv: kv[1][0]):
-        if len(idx) > 1:
-            issues.append(("standardization", f"Duplicate transaction_id '{_s(t)}' in cleaned data"))
-    for i in range(len(df)):
-        if channel[i] not in ("Email", "Google Ads", "Meta Ads", "Organic"):
-            issues.append(("validation", pre[i] + f"unexpected channel '{_s(channel[i])}'"))
-    for i in range(len(df)):
-        if not pd.isna(ts[i]) and ts[i].to_pydatetime() > as_of:
-            issues.append(("validation", pre[i] + f"future-dated order {ts[i]:%Y-%m-%d %H:%M:%S}"))
-    m, s = rev.mean(), rev.std()
-    if not pd.isna(s):
-        for i in range(len(df)):
-            if not pd.isna(rev[i]) and rev[i] > m + 3 * s:
-                issues.append(("validation", pre[i] + f"revenue outlier {float(rev[i])!r} (mean={_half_up(m)}, std={_half_up(s)})"))
-    for name, values in (("customer_id", cust), ("channel", channel), ("revenue_clean", rev)):
-        for i in range(len(df)):
-            v = values[i]
-            if v is None or (isinstance(v, float) and math.isnan(v)) or v == "":
-                issues.append(("validation", pre[i] + f"missing {name}"))
-    return issues
-
-
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_report_matches_pandas_rules(spark, small_dir, odd_dir, which):
-    data_dir = small_dir if which == "small" else odd_dir
-    got = [(r.stage, r.issue) for r in qa.qa_report(spark, data_dir).orderBy("position").collect()]
-    expected = pandas_report(data_dir)
-    assert len(got) == len(expected)
-    assert got == expected
+from tests.helpers import staged
+
+# Invented order lines: id, customer, time, channel, revenue, product.
+LINES = [
+    (" TXN1", "CUST1", "01/05/2026 10:00", "google ads", "10.00", "Lamp"),
+    ("TXN1", "CUST2", "2026-05-01 10:00", "TikTok", "$1,000.50", "Sofa"),
+    ("TXN2", "", "03/05/2026 09:30", " Email ", "N/A", "Rug"),
+    ("txn2", "CUST4", "01/01/2099 00:00", None, "-5", "Rug"),
+    (None, "CUST5", "31/02/2026 08:00", "Organic", "0.00", None),
+]
+
+
+def test_row_rules_on_invented_lines(spark):
+    frame = staged(spark, "staging_orders", LINES)
+    found = qa.row_issues(qa.working_frame(frame), qa.ROW_RULES + qa.MISSING_RULES, DEFAULT_AS_OF)
+    assert sorted((r.rule, r.line_no, r.issue) for r in found.collect()) == sorted([
+        ("qa_unparseable_timestamp", 3, "transaction_id TXN1: unparseable order_timestamp '2026-05-01 10:00'"),
+        ("qa_unparseable_timestamp", 6, "transaction_id None: unparseable order_timestamp '31/02/2026 08:00'"),
+        ("qa_unparseable_revenue", 4, "transaction_id TXN2: unparseable revenue 'N/A'"),
+        ("qa_non_positive_revenue", 5, "transaction_id txn2: non-positive revenue -5.0"),
+        ("qa_non_positive_revenue", 6, "transaction_id None: non-positive revenue 0.0"),
+        ("qa_unexpected_channel", 3, "transaction_id TXN1: unexpected channel 'Tiktok'"),
+        ("qa_unexpected_channel", 5, "transaction_id txn2: unexpected channel 'None'"),
+        ("qa_future_dated", 5, "transaction_id txn2: future-dated order 2099-01-01 00:00:00"),
+        ("qa_missing_critical", 4, "transaction_id TXN2: missing customer_id"),
+        ("qa_missing_critical", 4, "transaction_id TXN2: missing revenue_clean"),
+        ("qa_missing_critical", 5, "transaction_id txn2: missing channel"),
+    ])
+
+
+def test_repeated_ids_on_invented_lines(spark):
+    frame = staged(spark, "staging_orders", LINES)
+    assert [r.issue for r in qa.duplicate_raw_keys_frame(frame).collect()] == ["Duplicate transaction_id 'TXN2' appears 2 times"]
+    clean = sorted(r.issue for r in qa.duplicate_clean_keys_frame(qa.working_frame(frame)).collect())
+    assert clean == ["Duplicate transaction_id 'TXN1' in cleaned data"]
+
+
+def test_revenue_outlier_names_mean_and_deviation(spark):
+    frame = staged(spark, "staging_orders", [(f"T{i}", "C", "01/05/2026 10:00", "Email", "10" if i else "1010", "Lamp") for i in range(25)])
+    found = qa.row_issues(qa.working_frame(frame), [r for r in qa.ROW_RULES if r.name == "qa_revenue_outlier"], DEFAULT_AS_OF)
+    assert [r.issue for r in found.collect()] == ["transaction_id T0: revenue outlier 1010.0 (mean=50.00, std=200.00)"]
 
 
 def test_positions_are_one_to_n(spark, small_dir):
@@ -133,8 +70,8 @@ def test_schema_messages_on_all_text_staging(spark, small_dir):
 
 
 def test_missing_and_unexpected_columns(spark, small_dir):
-    staged = spark.read.parquet(os.path.join(small_dir, "staging_orders.parquet"))
-    altered = staged.drop("product").withColumn("coupon", staged.revenue)
+    rows = spark.read.parquet(os.path.join(small_dir, "staging_orders.parquet"))
+    altered = rows.drop("product").withColumn("coupon", rows.revenue)
     described = schema_check.describe_frame(spark, altered)
     contract = spark.read.parquet(os.path.join(small_dir, "schema_contract.parquet"))
     missing = [tuple(r) for r in schema_check.missing_columns_frame(described, contract).collect()]
@@ -147,10 +84,10 @@ def test_missing_and_unexpected_columns(spark, small_dir):
 
 
 def test_stage_summary_counts_total_even_when_empty(spark, small_dir):
-    staged = spark.read.parquet(os.path.join(small_dir, "staging_orders.parquet")).limit(0)
+    rows = spark.read.parquet(os.path.join(small_dir, "staging_orders.parquet")).limit(0)
     contract = spark.read.parquet(os.path.join(small_dir, "schema_contract.parquet"))
-    described = schema_check.describe_frame(spark, staged, required={"transaction_id", "customer_id", "order_timestamp", "channel", "revenue"})
-    issues = qa.all_issues(staged, described, contract)
+    described = schema_check.describe_frame(spark, rows, required={"transaction_id", "customer_id", "order_timestamp", "channel", "revenue"})
+    issues = qa.all_issues(rows, described, contract)
     rows = {r.stage: r.issues for r in qa.stage_summary_frame(issues).collect()}
     assert rows == {"total": 2, "schema": 2}
 
@@ -175,7 +112,7 @@ def test_issue_report_file_round_trip(spark, small_dir, scratch_dir):
 
 
 def test_qa_job_writes_report_and_prints_summary(spark, small_dir, scratch_dir, capsys):
-    path = qa.run_qa_report(spark, small_dir, scratch_dir, run_at=dt.datetime(2026, 7, 1, 9, 0, 0))
+    path, _ = qa.run_qa_report(spark, small_dir, scratch_dir, run_at=dt.datetime(2026, 7, 1, 9, 0, 0))
     printed = capsys.readouterr().out.splitlines()
     total = qa.qa_report(spark, small_dir).count()
     assert printed[0] == f"Total issues flagged: {total}"
