@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelwise.llm import tables
-from channelwise.llm.columns import SPACE, covered, let, runs, words
+from channelwise.llm.columns import covered, let, runs, words
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
+BLANKS = " \t\n\x0b\x0c\r"
 
 
 def repeated_words(found: Column) -> Column:
@@ -38,15 +39,14 @@ def repeated_words(found: Column) -> Column:
 def text_measures(documents: DataFrame, host: str = "source") -> DataFrame:
     """Per document: the counts of the base rules, its host, and hash and length of each distinct normalised line."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     rows = documents.select("doc_id", F.col(host).cast("string").alias("host"), text.alias("text"),
                             words(F.col("text")).alias("words"), lines.alias("lines"))
-    squeezed = F.regexp_replace("text", SPACE, "")
-    normal = F.transform("lines", lambda line: F.xxhash64(F.lower(F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D0-9]+", " ")))))
+    normal = F.transform("lines", lambda line: F.xxhash64(F.lower(F.translate(line, BLANKS + "0123456789", ""))))
     return rows.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "host", F.xxhash64("text").alias("text_key"),
         F.size("words").cast("long").alias("n_words"),
-        F.length(squeezed).cast("long").alias("word_chars"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
