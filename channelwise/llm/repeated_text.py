@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from channelwise.llm import tables
 from channelwise.llm.textbytes import TextSlice, slices
+from channelwise.session import bounded_broadcast
 
 DEPTH = 50
 GRAM = 20
@@ -191,7 +192,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     bytes lose nothing.  The first document, by id, keeps a repeated string; a
     string that repeats within one document only stays.
     """
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(repeated_runs(documents), "doc_id", "left")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = rows.join(bounded_broadcast(repeated_runs(documents)), "doc_id", "left")
     return rows.select("doc_id", "text", "copy", "runs").mapInArrow(_digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
