@@ -116,4 +116,4 @@ def yes_flag(c: Column | str) -> Column:
 
 def ntz_literal(value) -> Column:
     """A ``timestamp_ntz`` literal that no session or process time zone can shift."""
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")

@@ -175,8 +175,8 @@ def typed_orders_frame(staged: DataFrame, channels: DataFrame) -> DataFrame:
     )
 
 
-def load_orders(staged: DataFrame, channels: DataFrame, on_error: str = "quarantine") -> LoadResult:
-    """Split order survivors into the orders fact and the quarantine.
+def checked_orders(staged: DataFrame, channels: DataFrame) -> DataFrame:
+    """Order survivors, parsed and with their raw text, each with the load checks it fails.
 
     A survivor is rejected for a bad timestamp, a non-blank revenue that is
     not a plain decimal below 10^8, an unknown channel, a missing or
@@ -201,7 +201,12 @@ def load_orders(staged: DataFrame, channels: DataFrame, on_error: str = "quarant
         Check("product_too_long", too_long(F.col("product"), MAX_PRODUCT_LEN)),
         Check("conflicting_transaction_id", F.col("key_conflict")),
     ]
-    checked = with_reasons(typed, checks)
+    return with_reasons(typed, checks)
+
+
+def load_orders(staged: DataFrame, channels: DataFrame, on_error: str = "quarantine") -> LoadResult:
+    """Split order survivors into the orders fact and the quarantine (rules: ``checked_orders``)."""
+    checked = checked_orders(staged, channels)
     accepted = passed(checked)
     loaded = accepted.select(*ORDERS_FACT)
     rejected = failed(checked).select(
