@@ -1,7 +1,7 @@
 """Main text of web pages by composite text density.
 
 Every element gets its characters per tag, lowered where many of them are link
-text.  The subtree whose children have the largest sum of densities holds the
+text.  The subtrees whose children have the largest sums of densities hold the
 article.
 """
 
@@ -35,6 +35,7 @@ BLOCKS = set(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: An opening tag ends an open element of these kinds, up to the nearest container.
 ENDS = {
     **dict.fromkeys(BLOCKS - {"li", "dd", "dt", "td", "th", "tr"}, {"p"}),
@@ -135,37 +136,61 @@ def measure(elements: list[Element]) -> None:
         e.density = e.chars / max(1, e.tags) * (math.log(ratio) / math.log(base + 1) if ratio > 1 else 0.0)
 
 
-def main_element(elements: list[Element]) -> Element:
-    """The element with the largest sum of child densities, reached from the root over dense elements only.
+def main_parts(elements: list[Element]) -> set[Element]:
+    """The elements that hold the main text, none inside another.
 
-    The threshold is the lowest density on the way from the page's densest sum
-    up to the root.  Ties go to the element that comes first.  An element
-    inside an ``article`` stands for the whole article.
+    The threshold is the lowest density on the way from the page's largest sum
+    of child densities up to the root.  Below every element that meets it, the
+    subtree with the largest sum is taken, so text in several sibling sections
+    is taken whole.  Ties go to the element that comes first.  An element inside
+    an ``article`` stands for the whole article; where the densest one does,
+    only articles are taken.  Headings go with the part that follows them.
+    """
+    sums = {e: sum(c.density for c in e.children()) for e in elements}
+    best = {e: e for e in elements}
+    below: dict[Element, Element] = {}
+    for e in reversed(elements):
+        if e in below and sums[below[e]] > sums[e]:
+            best[e] = below[e]
+        if e.parent and (e.parent not in below or sums[best[e]] >= sums[below[e.parent]]):
+            below[e.parent] = best[e]
+    densest = best[elements[0]]
+    threshold = min(e.density for e in lineage(densest))
+    taken, reached = set(), {None}
+    for e in elements:
+        if e.parent in reached and e not in taken and e.density >= threshold:
+            taken.add(best[e])
+            if best[e] is not e:
+                reached.add(e)
+    articles = {e: [x for x in lineage(e) if x.tag == "article"] for e in taken}
+    if articles[densest]:
+        return {found[-1] for found in articles.values() if found}
+    taken = {found[-1] if found else e for e, found in articles.items()}
+    for parent in {e.parent for e in taken if e.parent}:
+        headings: list[Element] = []
+        for e in parent.children():
+            if e in taken:
+                taken.update(headings)
+            headings = [*headings, e] if e.tag in HEADINGS and e not in taken else []
+    return taken
+
+
+def lineage(element: Element | None) -> Iterator[Element]:
+    """The element and all that it lies in, from the inside out."""
+    while element:
+        yield element
+        element = element.parent
+
+
+def blocks(root: Element, taken: set[Element]) -> list[str]:
+    """Texts of the blocks of the ``taken`` elements in page order, white space made single spaces.
+
+    Text that stands loose between taken elements belongs to them, except around articles.
     """
-    sums = {id(e): sum(c.density for c in e.children()) for e in elements}
-    densest = max(elements, key=lambda e: sums[id(e)])
-    threshold, node = densest.density, densest
-    while node.parent:
-        node = node.parent
-        threshold = min(threshold, node.density)
-    reached = {id(elements[0])}
-    for e in elements[1:]:
-        if id(e.parent) in reached and e.density >= threshold:
-            reached.add(id(e))
-    best = max((e for e in elements if id(e) in reached), key=lambda e: sums[id(e)])
-    node = best
-    while node:
-        if node.tag == "article":
-            best = node
-        node = node.parent
-    return best
-
-
-def blocks(element: Element) -> list[str]:
-    """Texts of the blocks below ``element`` in page order, white space made single spaces."""
     found, current = [], []
-    stack: list = [iter([element])]
-    tags = [""]
+    around = {x for e in taken for x in lineage(e.parent)}
+    loose = not all(e.tag == "article" for e in taken)
+    stack: list = [(root, iter(root.parts), root in taken)]
 
     def close() -> None:
         text = " ".join("".join(current).split())
@@ -174,18 +199,20 @@ def blocks(element: Element) -> list[str]:
             found.append(text)
 
     while stack:
-        x = next(stack[-1], None)
+        element, parts, whole = stack[-1]
+        x = next(parts, None)
         if x is None:
             stack.pop()
-            if tags.pop() in BLOCKS:
+            if element.tag in BLOCKS:
                 close()
         elif isinstance(x, str):
-            current.append(x)
+            if whole or loose:
+                current.append(x)
         else:
             if x.tag in BLOCKS:
                 close()
-            stack.append(iter(x.parts))
-            tags.append(x.tag)
+            if whole or x in taken or x in around:
+                stack.append((x, iter(x.parts), whole or x in taken))
     close()
     return found
 
@@ -198,7 +225,7 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     measure(page.elements)
-    return "\n\n".join(blocks(main_element(page.elements)))
+    return "\n\n".join(blocks(page.root, main_parts(page.elements)))
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -51,3 +51,19 @@ def test_odd_texts_have_scores():
 ])
 def test_main_text(html, text):
     assert pages.main_text(html) == text
+
+
+PARAGRAPHS = [f"{word} " * 99 + word for word in ("one", "two", "three", "four", "five", "six")]
+
+
+def marked(texts, tag="p"):
+    return "".join(f"<{tag}>{t}</{tag}>" for t in texts)
+
+
+@pytest.mark.parametrize("part", ["section", "div"])
+def test_main_text_in_several_parts_is_whole(part):
+    halves = marked([marked(PARAGRAPHS[:3]), marked(PARAGRAPHS[3:])], part)
+    html = f"<body><div><ul><li><a href=x>Home</a><li><a href=y>News</a></ul></div><div><h1>Title</h1>{halves}</div></body>"
+    assert pages.main_text(html) == "\n\n".join(["Title", *PARAGRAPHS])
+    quoted = f"<body><div>Before <b>it</b><div>{marked(PARAGRAPHS)}</div>after</div></body>"
+    assert pages.main_text(quoted) == "\n\n".join(["Before it", *PARAGRAPHS, "after"])
