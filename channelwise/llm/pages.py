@@ -22,7 +22,7 @@ from channelwise.llm import tables
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are never part of an article.
 SKIPPED = set(
-    "script style noscript template head nav footer aside form button select textarea iframe object svg canvas dialog menu".split()
+    "script style noscript template head title nav footer aside form button select textarea iframe object svg foreignobject canvas dialog menu".split()
 )
 #: Words in a class or id that mark page furniture and reader comments.
 FURNITURE = re.compile(
@@ -32,89 +32,112 @@ FURNITURE = re.compile(
 )
 #: Elements whose edges separate blocks of text.
 BLOCKS = set(
-    "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-#: An opening tag ends an open element of these kinds, up to the nearest container.
+CONTAINERS = set("article aside blockquote body div dl figure footer form header main nav ol section table ul".split())
+#: What may stand in the head; anything else ends it.
+HEAD = set("base link meta noscript script style template title".split())
+#: No tag inside these ends an element outside them, except their own kind's and a table's parts.
+SCOPES = set("button caption foreignobject object table td template th".split())
+_ITEM_STOPS = SCOPES | BLOCKS - {"address", "div", "p"}
+_INLINE_STOPS = SCOPES | BLOCKS
+_TABLE_STOPS = {"table", "template"}
+_CELLS, _ROWS = {"caption", "td", "th"}, {"tbody", "tfoot", "thead", "tr"}
+#: For an opening tag: the open elements that it ends, and those at which the search for them stops.
 ENDS = {
-    **dict.fromkeys(BLOCKS - {"li", "dd", "dt", "td", "th", "tr"}, {"p"}),
-    "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "tr": {"tr", "td", "th"},
+    **dict.fromkeys(BLOCKS | {"dialog", "hr", "menu"}, ({"p", "svg"}, _INLINE_STOPS)),
+    **dict.fromkeys(HEADINGS, ({"p", "svg", *HEADINGS}, _INLINE_STOPS)),
+    "li": ({"li", "p"}, _ITEM_STOPS), "dt": ({"dt", "dd", "p"}, _ITEM_STOPS), "dd": ({"dt", "dd", "p"}, _ITEM_STOPS),
+    "td": (_CELLS, _TABLE_STOPS), "th": (_CELLS, _TABLE_STOPS), "tr": (_CELLS | {"tr"}, _TABLE_STOPS),
+    **dict.fromkeys(("tbody", "tfoot", "thead"), (_CELLS | _ROWS, _TABLE_STOPS)),
+    "a": ({"a"}, SCOPES | CONTAINERS), "button": ({"button"}, SCOPES | CONTAINERS), "body": ({"head"}, set()),
+}
+#: For an end tag: the elements that it cannot reach across; inline elements end inside their block.
+END_STOPS = {
+    **dict.fromkeys(BLOCKS | SKIPPED, SCOPES), "li": SCOPES | {"ol", "ul"}, "a": SCOPES | CONTAINERS,
+    **dict.fromkeys(_CELLS | _ROWS | {"table"}, _TABLE_STOPS),
 }
-CONTAINERS = set("article aside blockquote body div dl figure footer form header main nav ol section table ul".split())
 
 
 class Element:
-    """A block or link element; ``parts`` holds its texts and child elements in page order."""
+    """A block, link or skipped element; ``parts`` holds its texts and child elements in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "parts", "skipped", "detailed", "chars", "tags", "link_chars", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Element | None):
+    def __init__(self, tag: str, parent: Element | None, skipped: bool = False, detailed: bool = False):
         self.tag, self.parent, self.parts = tag, parent, []
+        #: Skipped elements stay in the tree without text, so that their ends are found like all others.
+        self.skipped = skipped
+        #: Inline elements inside have elements of their own, so that end tags find the right one.
+        self.detailed = detailed
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
 
     def children(self) -> Iterator[Element]:
-        return (x for x in self.parts if isinstance(x, Element))
+        return (x for x in self.parts if isinstance(x, Element) and not x.skipped)
 
 
 class _Builder(HTMLParser):
-    """Builds the tree of blocks and links; other inline markup only passes its text on."""
+    """Builds the tree of blocks and links; other inline markup only passes its text on.
+
+    Elements end where HTML says so, also without an end tag: at a following
+    sibling that cannot stand inside, and at the end of their parent.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
-        self.skipped: list[str] = []
         self.elements = [self.root]
 
     def handle_starttag(self, tag, attrs):
-        if self.skipped:
-            if tag == self.skipped[0]:
-                self.skipped.append(tag)
-            return
-        marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        site_header = tag == "header" and not self._inside("article")
-        if tag not in VOID and tag not in ("html", "body") and (tag in SKIPPED or site_header or marks and FURNITURE.search(marks)):
-            self.skipped.append(tag)
-            return
+        if self.at.tag == "head" and tag not in HEAD:
+            self.at = self.at.parent
+        if tag in ENDS:
+            self._end_open(*ENDS[tag])
         if tag == "br":
             self.at.parts.append(" ")
-        if tag in VOID or tag not in BLOCKS and tag != "a":
+        if tag in VOID or tag == "html" or tag == "body" and self.at is not self.root:
             return
-        node = self.at
-        while node.parent and tag in ENDS:
-            if node.tag in ENDS[tag]:
-                self.at = node.parent
-                break
-            if node.tag in CONTAINERS:
-                break
-            node = node.parent
-        self.at = Element(tag, self.at)
+        marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        site_header = tag == "header" and not any(x.tag == "article" for x in lineage(self.at))
+        skipped = tag != "body" and bool(tag in SKIPPED or site_header or marks and FURNITURE.search(marks))
+        inline = tag not in BLOCKS and tag not in SKIPPED and tag != "a"
+        if inline and not skipped and not self.at.detailed:
+            return
+        self.at = Element(tag, self.at, skipped or self.at.skipped, inline or self.at.detailed)
         self.at.parent.parts.append(self.at)
         self.elements.append(self.at)
 
     def handle_endtag(self, tag):
-        if self.skipped:
-            if tag == self.skipped[0]:
-                self.skipped.pop()
+        if tag in ("html", "body"):
             return
-        node = self.at
-        while node.parent and node.tag != tag:
-            if node.tag in CONTAINERS and tag not in CONTAINERS:
+        stops = END_STOPS.get(tag, _INLINE_STOPS)
+        same = HEADINGS if tag in HEADINGS else (tag,)
+        for node in lineage(self.at):
+            if node.tag in same:
+                self.at = node.parent
+                return
+            if node.tag in stops:
                 return
-            node = node.parent
-        if node.parent:
-            self.at = node.parent
 
     def handle_data(self, data):
-        if not self.skipped:
+        if self.at.tag == "head" and data.strip():
+            self.at = self.at.parent
+        if not self.at.skipped:
             self.at.parts.append(data)
 
-    def _inside(self, tag: str) -> bool:
-        node = self.at
-        while node and node.tag != tag:
-            node = node.parent
-        return node is not None
+    def _end_open(self, ended: set[str], stops: set[str]) -> None:
+        """End the outermost open element of the kinds ``ended`` that lies before a stop."""
+        found = None
+        for node in lineage(self.at):
+            if node.tag in ended:
+                found = node
+            elif node.tag in stops:
+                break
+        if found:
+            self.at = found.parent
 
 
 def measure(elements: list[Element]) -> None:
@@ -211,7 +234,7 @@ def blocks(root: Element, taken: set[Element]) -> list[str]:
         else:
             if x.tag in BLOCKS:
                 close()
-            if whole or x in taken or x in around:
+            if not x.skipped and (whole or x in taken or x in around):
                 stack.append((x, iter(x.parts), whole or x in taken))
     close()
     return found
@@ -224,8 +247,9 @@ def main_text(html: str | None) -> str:
     page = _Builder()
     page.feed(html)
     page.close()
-    measure(page.elements)
-    return "\n\n".join(blocks(page.root, main_parts(page.elements)))
+    elements = [e for e in page.elements if not e.skipped]
+    measure(elements)
+    return "\n\n".join(blocks(page.root, main_parts(elements)))
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -67,3 +67,13 @@ def test_main_text_in_several_parts_is_whole(part):
     assert pages.main_text(html) == "\n\n".join(["Title", *PARAGRAPHS])
     quoted = f"<body><div>Before <b>it</b><div>{marked(PARAGRAPHS)}</div>after</div></body>"
     assert pages.main_text(quoted) == "\n\n".join(["Before it", *PARAGRAPHS, "after"])
+
+
+@pytest.mark.parametrize("before", [
+    "<head><title>Name</title><body>", "<head><title>Name</title>", "<title>Name</title>", "<p class=notice>We moved.", "<ul><li class=share>Send<li><a href=x>Home</a></ul>",
+    "<table><tr><td class=ad>Buy<tr><td><a href=x>Home</a></table>", "<div><span class=share>Send <span>it</span> on</div>", "<div><svg><path></div>",
+    "<ul><li><div class=share>Send</li><li><a href=x>Home</a></li></ul>", "<a class=share href=x>Send<a href=y>Home</a>", "<dl><dt class=promo>New<dd><a href=x>Home</a></dl>",
+])
+def test_skipped_elements_end_where_html_ends_them(before):
+    assert pages.main_text(f"{before}<div>{marked(PARAGRAPHS)}</div>").split("\n\n")[-6:] == PARAGRAPHS
+    assert not {"Name", "Send", "Buy", "moved", "New"} & set(pages.main_text(f"{before}<div>{marked(PARAGRAPHS)}</div>").replace(".", "").split())
