@@ -22,7 +22,7 @@ from channelwise.llm import tables
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are never part of an article.
 SKIPPED = set(
-    "script style noscript template head title nav footer aside form button select textarea iframe object svg foreignobject canvas dialog menu".split()
+    "script style noscript template head title nav footer aside button select textarea iframe object svg foreignobject canvas dialog menu".split()
 )
 #: Words in a class or id that mark page furniture and reader comments.
 FURNITURE = re.compile(
@@ -30,6 +30,8 @@ FURNITURE = re.compile(
     r"|navigation|newsletter|notices?|pagination|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Class and id names of reader comments themselves, which can be longer than the article.
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?(?:[_-](?:area|body|content|list|section|thread|wrapper))?|commentlist|disqus[_-]thread)(?:$|\s)", re.IGNORECASE)
 #: Elements whose edges separate blocks of text.
 BLOCKS = set(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -64,12 +66,14 @@ END_STOPS = {
 class Element:
     """A block, link or skipped element; ``parts`` holds its texts and child elements in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "skipped", "detailed", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "parts", "skipped", "furniture", "detailed", "chars", "tags", "link_chars", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool = False, detailed: bool = False):
+    def __init__(self, tag: str, parent: Element | None, skipped: bool = False, furniture: bool = False, detailed: bool = False):
         self.tag, self.parent, self.parts = tag, parent, []
         #: Skipped elements stay in the tree without text, so that their ends are found like all others.
         self.skipped = skipped
+        #: Marked as furniture, or a form; whether it is skipped depends on what it holds.
+        self.furniture = furniture
         #: Inline elements inside have elements of their own, so that end tags find the right one.
         self.detailed = detailed
         self.chars = self.tags = self.link_chars = self.link_tags = 0
@@ -102,11 +106,12 @@ class _Builder(HTMLParser):
             return
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         site_header = tag == "header" and not any(x.tag == "article" for x in lineage(self.at))
-        skipped = tag != "body" and bool(tag in SKIPPED or site_header or marks and FURNITURE.search(marks))
+        skipped = tag != "body" and bool(tag in SKIPPED or site_header or marks and COMMENTS.search(marks))
+        furniture = tag != "body" and bool(tag == "form" or marks and FURNITURE.search(marks))
         inline = tag not in BLOCKS and tag not in SKIPPED and tag != "a"
-        if inline and not skipped and not self.at.detailed:
+        if inline and not skipped and not furniture and not self.at.detailed:
             return
-        self.at = Element(tag, self.at, skipped or self.at.skipped, inline or self.at.detailed)
+        self.at = Element(tag, self.at, skipped or self.at.skipped, furniture, inline or self.at.detailed)
         self.at.parent.parts.append(self.at)
         self.elements.append(self.at)
 
@@ -140,6 +145,42 @@ class _Builder(HTMLParser):
             self.at = found.parent
 
 
+def without_furniture(elements: list[Element]) -> list[Element]:
+    """The elements that are not skipped, after furniture is; ``elements`` is in page order, the root first.
+
+    Wrappers of the article can be marked like furniture (``has-sidebar``), and
+    forms can span the page.  What holds the article stays, and so does what
+    holds most of the text outside links: of the article inside it, of the page
+    where there is none.  An ``article`` is a teaser when it has less than a
+    quarter of the page's text; an article outside furniture is compared only
+    with text outside furniture.
+    """
+    elements = [e for e in elements if not e.skipped]
+    if not any(e.furniture for e in elements):
+        return elements
+    plain, unmarked = dict.fromkeys(elements, 0), dict.fromkeys(elements, 0)
+    for e in reversed(elements):
+        own = 0 if e.tag == "a" else sum(len(x.strip()) for x in e.parts if isinstance(x, str))
+        plain[e] += own
+        unmarked[e] = 0 if e.furniture else unmarked[e] + own
+        if e.parent and e.tag != "a":
+            plain[e.parent] += plain[e]
+            unmarked[e.parent] += unmarked[e]
+    article = max((e for e in elements if e.tag == "article"), key=plain.get, default=None)
+    if article:
+        text = plain if any(e.furniture for e in lineage(article.parent)) else unmarked
+        if 4 * plain[article] < text[elements[0]]:
+            article = None
+    around = set(lineage(article))
+    inside = {article} if article else {elements[0]}
+    most = plain[article or elements[0]] / 2
+    for e in elements[1:]:
+        if e.parent in inside:
+            inside.add(e)
+        e.skipped = e.parent.skipped or e.furniture and e not in around and not (e in inside and plain[e] > most)
+    return [e for e in elements if not e.skipped]
+
+
 def measure(elements: list[Element]) -> None:
     """Fill in counts and composite densities; ``elements`` is in page order, the root first."""
     for e in reversed(elements):
@@ -247,7 +288,7 @@ def main_text(html: str | None) -> str:
     page = _Builder()
     page.feed(html)
     page.close()
-    elements = [e for e in page.elements if not e.skipped]
+    elements = without_furniture(page.elements)
     measure(elements)
     return "\n\n".join(blocks(page.root, main_parts(elements)))
 

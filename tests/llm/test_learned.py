@@ -77,3 +77,19 @@ def test_main_text_in_several_parts_is_whole(part):
 def test_skipped_elements_end_where_html_ends_them(before):
     assert pages.main_text(f"{before}<div>{marked(PARAGRAPHS)}</div>").split("\n\n")[-6:] == PARAGRAPHS
     assert not {"Name", "Send", "Buy", "moved", "New"} & set(pages.main_text(f"{before}<div>{marked(PARAGRAPHS)}</div>").replace(".", "").split())
+
+
+@pytest.mark.parametrize("wrapper", [
+    '<div class="content has-sidebar">{}</div>', '<article class="post category-social">{}</article>', "<form action=x><input name=q><button>Go</button>{}</form>",
+    '<div class="related-layout"><article>{}</article></div>', '<article><div class="has-sidebar">{}</div></article>', '<span class="share-page"><div>{}</div></span>',
+])
+def test_wrappers_marked_like_furniture_keep_the_article(wrapper):
+    furniture = "<div class=share>Send this on</div>"
+    html = f"<div class=ad>Buy now</div>{wrapper.format(marked(PARAGRAPHS[:3]) + furniture + marked(PARAGRAPHS[3:]))}<div class=related><article>Teaser</article></div>"
+    assert pages.main_text(html) == "\n\n".join(PARAGRAPHS)
+
+
+def test_furniture_longer_than_the_article_is_dropped():
+    long = marked(PARAGRAPHS * 2)
+    assert pages.main_text(f"<article><p>Short.</article><div class=sidebar>{long}</div>") == "Short."
+    assert pages.main_text(f"<div><p>Short.<p>Text.</div><div id=comments>{long}</div>") == "Short.\n\nText."
