@@ -40,7 +40,6 @@ class TextEncoder:
 
     def __init__(self, tokenizer_json: str, end_id: int, remembered: int = 600_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         size = self.tokenizer.get_vocab_size()
         self.kind = np.dtype("<u2" if max(size - 1, end_id) < 1 << 16 else "<u4")
         self.opens = np.zeros(size, bool)

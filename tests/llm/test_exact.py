@@ -138,6 +138,8 @@ def test_token_files_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
     texts = ODD + ["a   b", "a \t \t b", "x\n  y", " lead", "trail  ", "don't  we'll 12 %%"]
+    # Made-up texts that spell out the tokenizer's own end mark.
+    texts += ["<|endoftext|>", "one <|endoftext|> two<|endoftext|>three", "one  <|endoftext|>  two", "<|endoftext|> two <|endoftext|>", "one <|endoftext|>"]
     expected, start = [], 0
     for i, t in enumerate(texts):
         ids = np.array(plain.encode(t or "", add_special_tokens=False).ids + [2], "<u4")
