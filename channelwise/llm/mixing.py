@@ -35,8 +35,17 @@ def _order(*what) -> Column:
     return F.xxhash64(F.lit(SEED), *what)
 
 
-def block_of(doc_id: str) -> Column:
-    return F.pmod(_order(doc_id), F.lit(BLOCKS)).cast("int")
+def _document_key() -> Column:
+    """Hash of the document's id, or of its text where the id is NULL, so that such documents spread like others."""
+    return F.when(F.col("doc_id").isNull(), _order("text")).otherwise(_order("doc_id"))
+
+
+def _n_words() -> Column:
+    return F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+
+
+def _block() -> Column:
+    return F.pmod(_document_key(), F.lit(BLOCKS)).cast("int")
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -114,6 +123,37 @@ def deal_blocks(plan: DataFrame, levels: int) -> DataFrame:
     return dealt.groupBy("r.src", "r.block").agg(F.sort_array(F.collect_list(F.struct("read", "shard"))).alias("shards"))
 
 
+def plan_blocks(sized: DataFrame, levels: int) -> DataFrame:
+    """What the mix reads of each block, and the output shard of each read; ``sized`` has ``src, name, block, size``."""
+    blocks = sized.groupBy("src", "name", "block").agg(F.sum("size").alias("block_size"))
+    sources = blocks.groupBy("src", "name").agg(F.sum("block_size").alias("source_size"))
+    plan = tables.stored(block_plan(blocks.drop("name"), source_targets(sources)), "block-plan")
+    return tables.stored(plan.join(deal_blocks(plan, levels), ["src", "block"], "left"), "block-shards")
+
+
+def take(rows: DataFrame, plan: DataFrame, size: Column, *ties: str) -> DataFrame:
+    """``rows`` (with ``doc_id, src, block``) and what the plan takes of each: ``size, source_size, target, taken, shards``.
+
+    Every row is planned by itself, also where ids repeat or are NULL.  ``ties``
+    order rows with equal id and size.
+    """
+    rows = rows.join(bounded_broadcast(plan), ["src", "block"])
+    cut = (F.col("part") > 0) & (F.col("part") < F.col("block_size"))
+    inside = Window.partitionBy("src", "block").orderBy(_order("doc_id", "size"), "doc_id", *ties).rowsBetween(Window.unboundedPreceding, 0)
+    ends = rows.filter(cut).withColumn("size", size)
+    ends = ends.withColumn("extra", F.greatest(F.lit(0), F.least(F.col("size"), F.col("part") - F.sum("size").over(inside) + F.col("size"))))
+    whole = rows.filter(~cut).withColumn("size", size).withColumn("extra", F.when(F.col("part") > 0, F.col("size")).otherwise(0))
+    kept = F.filter("shards", lambda s: (s["read"] < F.col("passes")) | (F.col("extra") > 0))
+    return whole.unionByName(ends).withColumns({
+        "taken": (F.col("passes") * F.col("size") + F.col("extra")).cast("long"),
+        "shards": F.when(F.col("size") > 0, F.transform(kept, lambda s: s["shard"]))})
+
+
+def _sized(documents: DataFrame, source: str) -> DataFrame:
+    sized = documents.select("doc_id", F.col(source).cast("string").alias("name"), _source_key(source).alias("src"), _block().alias("block"), _n_words().alias("size"))
+    return tables.stored(sized, "document-sizes")
+
+
 def plan_mix(documents: DataFrame, source: str = "source", levels: int = 4) -> DataFrame:
     """What the mix takes of each document: ``doc_id, size, source_size, target, taken, shards``.
 
@@ -123,23 +163,8 @@ def plan_mix(documents: DataFrame, source: str = "source", levels: int = 4) -> D
     the word.  ``shards`` has the output shard of each read.  Documents without
     source form a source of their own.  Reruns give the same plan.
     """
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    sized = documents.select("doc_id", F.col(source).cast("string").alias("name"), _source_key(source).alias("src"), block_of("doc_id").alias("block"), size.alias("size"))
-    sized = tables.stored(sized, "document-sizes")
-    blocks = sized.groupBy("src", "name", "block").agg(F.sum("size").alias("block_size"))
-    sources = blocks.groupBy("src", "name").agg(F.sum("block_size").alias("source_size"))
-    plan = tables.stored(block_plan(blocks.drop("name"), source_targets(sources)), "block-plan")
-    plan = tables.stored(plan.join(deal_blocks(plan, levels), ["src", "block"], "left"), "block-shards")
-    rows = sized.join(bounded_broadcast(plan), ["src", "block"])
-    cut = (F.col("part") > 0) & (F.col("part") < F.col("block_size"))
-    inside = Window.partitionBy("src", "block").orderBy(_order("doc_id", "size"), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    ends = rows.filter(cut).withColumn("extra", F.greatest(F.lit(0), F.least(F.col("size"), F.col("part") - F.sum("size").over(inside) + F.col("size"))))
-    whole = rows.filter(~cut).withColumn("extra", F.when(F.col("part") > 0, F.col("size")).otherwise(0))
-    taken = F.col("passes") * F.col("size") + F.col("extra")
-    kept = F.filter("shards", lambda s: (s["read"] < F.col("passes")) | (F.col("extra") > 0))
-    return whole.unionByName(ends).select(
-        "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"),
-        F.when(F.col("size") > 0, F.transform(kept, lambda s: s["shard"])).alias("shards"))
+    sized = _sized(documents, source)
+    return take(sized, plan_blocks(sized, levels), F.col("size")).select("doc_id", "size", "source_size", "target", "taken", "shards")
 
 
 def mix(documents: DataFrame, source: str = "source", levels: int = 4, tasks_per_shard: int = 4) -> DataFrame:
@@ -149,13 +174,13 @@ def mix(documents: DataFrame, source: str = "source", levels: int = 4, tasks_per
     least half of it is due.  Documents without words are left out.  Rows of a
     shard lie together, in hashed order.
     """
-    plan = plan_mix(documents, source, levels)
+    plan = plan_blocks(_sized(documents, source), levels)
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", "text", _source_key(source).alias("src"), _block().alias("block"), _document_key().alias("key"))
+    rows = take(rows.withColumn("text_key", F.xxhash64("text")), plan, _n_words(), "text_key").filter(F.col("size") > 0)
     due = F.slice("shards", F.lit(1), F.floor(F.col("taken") / F.col("size") + 0.5).cast("int"))
-    plan = plan.filter(F.col("size") > 0).select(F.col("doc_id").alias("_mixed_id"), F.posexplode(due).alias("_read", "_shard"))
-    rows = documents.join(plan, F.col("doc_id") == F.col("_mixed_id"))
-    part = F.pmod(_order("_mixed_id"), F.lit(tasks_per_shard))
-    rows = rows.repartition((1 << levels) * tasks_per_shard, "_shard", part)
-    return rows.sortWithinPartitions("_shard", _order("_mixed_id", "_shard", "_read")).select(*[documents[c] for c in documents.columns])
+    rows = rows.select("row", "key", F.posexplode(due).alias("read", "shard"))
+    rows = rows.repartition((1 << levels) * tasks_per_shard, "shard", F.pmod("key", F.lit(tasks_per_shard)))
+    return rows.sortWithinPartitions("shard", _order("key", "shard", "read")).select("row.*")
 
 
 def document_mix(spark: SparkSession, base: str) -> DataFrame:

@@ -201,9 +201,19 @@ def group(documents: DataFrame, rule: Rule = Rule(), counters: int = 1 << 22) ->
 
 
 def keep_first(documents: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """One document of each group, the one with the smallest id, with all columns as they are."""
-    dropped = group(documents, rule).filter("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(bounded_broadcast(tables.stored(dropped, "near-copies")), "doc_id", "left_anti").select(documents.columns)
+    """One document of each group, the one with the smallest id, with all columns as they are.
+
+    Rows are told apart by a number of their own, so ids may repeat or be NULL;
+    a NULL id comes after all others.
+    """
+    numbered = tables.stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = group(numbered.select(F.col("_row").alias("doc_id"), "text"), rule)
+    later = tables.stored(groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_row"), "component_id"), "near-copies")
+    members = later.union(later.select("component_id", "component_id").distinct())
+    members = tables.stored(numbered.select("_row", "doc_id").join(bounded_broadcast(members), "_row"), "group-members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row")
+    dropped = tables.stored(members.select("_row").join(first, "_row", "left_anti"), "dropped-copies")
+    return numbered.join(bounded_broadcast(dropped), "_row", "left_anti").select(documents.columns)
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:

@@ -134,6 +134,18 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert per_source.target.sum() == pytest.approx(1.5 * plan["size"].sum())
 
 
+def test_mix_and_near_copies_treat_rows_with_null_or_equal_ids_one_by_one(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(20)) for i in range(40)]
+    ids = [None] * 10 + [7] * 10 + list(range(100, 120))
+    rows = spark.createDataFrame([(d, t, "s") for d, t in zip(ids, texts)], "doc_id long, text string, source string")
+    taken = collections.Counter(r.text for r in mixing.mix(rows).collect())
+    assert set(taken) == set(texts) and max(taken.values()) <= 2 and sum(taken.values()) == 60
+    copies = rows.union(rows).union(spark.createDataFrame([(3, texts[0], "s"), (5, texts[25], "s")], rows.schema))
+    kept = {r.text: r.doc_id for r in similar_texts.keep_first(copies, similar_texts.Rule(3, 90)).collect()}
+    assert kept == dict(zip(texts, ids)) | {texts[0]: 3, texts[25]: 5}
+    assert similar_texts.keep_first(copies, similar_texts.Rule(3, 90)).count() == 40
+
+
 def test_token_files_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
