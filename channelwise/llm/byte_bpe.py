@@ -13,11 +13,12 @@ incremental UTF-8 decoder, which holds back a character until it is complete.
 
 from __future__ import annotations
 
+import array
 import base64
 import codecs
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,36 +38,19 @@ def parse_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines()) if token}
 
 
-class _State(dict):
-    """Maps the next byte to the ids that leave and the next state; ``ways`` are the cuts still possible.
-
-    A way is the ids not yet sent and the bytes after them.  ``sent`` is the last id
-    that left, or None at the start.
-    """
-
-    __slots__ = ("ways", "sent", "owner")
-
-    def __init__(self, owner: Transducer, sent: int | None, ways: frozenset):
-        self.owner, self.sent, self.ways = owner, sent, ways
-
-    def __missing__(self, byte: int):
-        self[byte] = arc = self.owner.arc(self, byte)
-        return arc
-
-    def rest(self) -> tuple[int, ...]:
-        """The ids still to be sent when the string ends here."""
-        return next(ids for ids, part in self.ways if not part)
-
-
 class Transducer:
     """Cuts strings into the tokens of ``ranks`` as merging by lowest rank does.
 
+    A state is the last id that left and the ways still possible; a way is the ids not
+    yet sent and the bytes after them, the longest first.  Exactly one way ends with a
+    whole token.
+
     Every single byte must be a token, and every token must come out whole when
-    its own bytes are merged.  At most ``max_states`` states are kept; then the
-    transducer starts afresh.
+    its own bytes are merged.  At most ``max_states`` states are kept, under 1 kB each;
+    then the transducer starts afresh.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 180_000):
         if missing := [b for b in range(256) if bytes([b]) not in ranks]:
             raise ValueError(f"bytes without a token: {missing}")
         self.ranks, self.max_states = ranks, max_states
@@ -77,28 +61,50 @@ class Transducer:
         self._restart()
 
     def _restart(self) -> None:
-        self.states: dict[tuple, _State] = {}
-        self.start = self._state(None, frozenset([((), b"")]))
-
-    def _state(self, sent: int | None, ways: frozenset) -> _State:
-        if all(ids for ids, _ in ways):
+        self.numbers: dict[tuple, int] = {}
+        self.states: list[tuple] = []
+        self.arcs: dict[int, tuple[tuple[int, ...], int]] = {}
+        self.pairs: dict[tuple[int, int], bool] = {}
+        self.start = self._number(None, (((), b""),))
+
+    def _number(self, sent: int | None, ways: tuple) -> int:
+        number = self.numbers.setdefault((sent, ways), len(self.states))
+        if number == len(self.states):
+            self.states.append((sent, ways))
+        return number
+
+    def whole(self, state: int, byte: int) -> tuple[int, ...]:
+        """The ids still to be sent if the string ends with ``byte``."""
+        sent, ways = self.states[state]
+        last = bytes([byte])
+        for ids, part in ways:
+            token = self.ranks.get(part + last)
+            if token is not None:
+                before = ids[-1] if ids else sent
+                if before is None:
+                    return (token,)
+                fits = self.pairs.get((before, token))
+                if fits is None:
+                    fits = self.pairs[before, token] = self.stand_together(before, token)
+                if fits:
+                    return *ids, token
+        raise AssertionError("some way always ends with a whole token")
+
+    def arc(self, state: int, byte: int) -> tuple[tuple[int, ...], int]:
+        """The ids that leave when ``byte`` and more follow, and the number of the next state."""
+        sent, ways = self.states[state]
+        last, agreed = bytes([byte]), self.whole(state, byte)
+        after = [(ids, part + last) for ids, part in ways if part + last in self.openings]
+        after.append((agreed, b""))
+        for ids, _ in after:
+            while agreed != ids[: len(agreed)]:
+                agreed = agreed[:-1]
+        if agreed:
+            sent, after = agreed[-1], [(ids[len(agreed) :], part) for ids, part in after]
+        if all(ids for ids, _ in after):
             sent = None  # the next id follows one that is still held
-        return self.states.setdefault((sent, ways), _State(self, sent, ways))
-
-    def arc(self, state: _State, byte: int) -> tuple[tuple[int, ...], _State]:
-        """The ids that leave when ``byte`` follows, and the state after it."""
-        ways, last = [], bytes([byte])
-        for ids, part in state.ways:
-            part += last
-            if part in self.openings:
-                ways.append((ids, part))
-            token = self.ranks.get(part)
-            before = ids[-1] if ids else state.sent
-            if token is not None and (before is None or self.stand_together(before, token)):
-                ways.append(((*ids, token), b""))
-        agreed = os.path.commonprefix([ids for ids, _ in ways])
-        n = len(agreed)
-        return tuple(agreed), self._state(agreed[-1] if n else state.sent, frozenset((ids[n:], part) for ids, part in ways))
+        found = self.arcs[state << 8 | byte] = agreed, self._number(sent, tuple(after))
+        return found
 
     def merges(self, token: int) -> tuple[list, list]:
         """The first and the last part of a token while its bytes are merged, each with the rank that ends it."""
@@ -143,34 +149,58 @@ class Transducer:
         if len(self.states) > self.max_states:
             self._restart()
         ids: list[int] = []
-        state = self.start
-        for byte in piece:
-            ready, state = state[byte]
+        state, known = self.start, self.arcs.get
+        for byte in piece[:-1]:
+            ready, state = known(state << 8 | byte) or self.arc(state, byte)
             if ready:
                 ids += ready
-        ids += state.rest()
+        if piece:
+            ids += self.whole(state, piece[-1])
         return ids
 
 
 class TextEncoder(dict):
-    """Ids of whole texts as 32-bit bytes; remembers those of the pieces that ``pattern`` cuts."""
+    """Ids of whole texts as 32-bit bytes; remembers those of the pieces that ``pattern`` cuts.
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, remembered: int = 500_000):
+    Whether ``pattern`` ends a piece may depend on the next character, but on none after it.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, remembered: int = 150_000):
         super().__init__()
         self.transducer = Transducer(ranks)
-        self.pieces = regex.compile(pattern).findall
+        self.find = regex.compile(pattern).findall
         self.remembered = remembered
+        self.older: dict[str, bytes] = {}  # pieces of the generation before, so frequent ones stay
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.transducer.encode(piece.encode("utf-8")), "<i4").tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = array.array("i", self.transducer.encode(piece.encode("utf-8"))).tobytes()
         if len(piece) <= 64:
             self[piece] = ids
         return ids
 
+    def pieces(self, text: str, window: int = 1 << 16) -> Iterator[list[str]]:
+        """The pieces of ``text``, a window of characters at a time; those at its end are cut again with the next."""
+        at, size = 0, window
+        while len(text) - at > size:
+            found = self.find(text, at, at + size)
+            done = sum(map(len, found)) - sum(map(len, found[-2:]))
+            if done:
+                yield found[:-2]
+                at, size = at + done, window
+            else:
+                size *= 2
+        yield self.find(text, at)
+
     def encode(self, text: str) -> bytes:
-        if len(self) > self.remembered:
-            self.clear()
-        return b"".join(map(self.__getitem__, self.pieces(text)))
+        ids = []
+        for found in self.pieces(text):
+            ids.append(b"".join(map(self.__getitem__, found)))
+            if len(self) > self.remembered:
+                self.older = dict(self)
+                self.clear()
+        return b"".join(ids)
 
 
 def decoded(ids: Iterable[int], bytes_of: dict[int, bytes], step: int = 4096) -> Iterator[str]:
@@ -182,14 +212,13 @@ def decoded(ids: Iterable[int], bytes_of: dict[int, bytes], step: int = 4096) ->
     yield utf8.decode(b"", final=True)
 
 
-_kept: dict[tuple, TextEncoder] = {}
+_kept: dict[tuple, object] = {}
 
 
-def _encoder(ranks_file: bytes, pattern: str) -> TextEncoder:
-    """One encoder for each worker process, kept over its tasks."""
-    key = (zlib.crc32(ranks_file), len(ranks_file), pattern)
+def _per_process(make: Callable[[], object], *key) -> object:
+    """What ``make`` returns, made once for each worker process and kept over its tasks."""
     if key not in _kept:
-        _kept[key] = TextEncoder(parse_ranks(ranks_file), pattern)
+        _kept[key] = make()
     return _kept[key]
 
 
@@ -205,7 +234,7 @@ def with_ids(documents: DataFrame, ranks_path: str, pattern: str = PATTERN, text
     others = [c for c in documents.columns if c != ids]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks.value, pattern)
+        encoder = _per_process(lambda: TextEncoder(parse_ranks(ranks.value), pattern), "encode", zlib.crc32(ranks.value), pattern)
         for b in batches:
             found = [encoder.encode((t.as_py() or b"").decode("utf-8", "replace")) for t in b.column(b.num_columns - 1)]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int64) // 4
@@ -225,7 +254,7 @@ def with_text(encoded: DataFrame, ranks_path: str, ids: str = "token_ids", text:
     others = [c for c in encoded.columns if c != text]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bytes_of = _encoder(ranks.value, PATTERN).transducer.bytes_of
+        bytes_of = _per_process(lambda: {rank: token for token, rank in parse_ranks(ranks.value).items()}, "decode", zlib.crc32(ranks.value))
         for b in batches:
             texts = ["".join(decoded(row.values.to_numpy() if row.is_valid else (), bytes_of)) for row in b.column(b.num_columns - 1)]
             yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(texts, pa.string())], [*others, text])

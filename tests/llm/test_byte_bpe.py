@@ -43,8 +43,8 @@ def test_a_token_leaves_after_bounded_lookahead(ranks):
     transducer = byte_bpe.Transducer(ranks)
     rng, state = random.Random(5), transducer.start
     for _ in range(8_000):
-        _, state = state[rng.choice(b"aabethn ")]
-        assert max(len(ids) for ids, _ in state.ways) <= max(map(len, ranks))
+        _, state = transducer.arc(state, rng.choice(b"aabethn "))
+        assert max(len(ids) for ids, _ in transducer.states[state][1]) <= max(map(len, ranks))
 
 
 def test_decoding_holds_back_unfinished_characters(ranks):
