@@ -16,6 +16,9 @@ from __future__ import annotations
 import array
 import base64
 import codecs
+import gc
+import hashlib
+import itertools
 import os
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -195,20 +198,26 @@ class TextEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         ids = []
-        for found in self.pieces(text):
-            ids.append(b"".join(map(self.__getitem__, found)))
-            if len(self) > self.remembered:
-                self.older = dict(self)
-                self.clear()
+        collects = gc.isenabled()
+        gc.disable()  # states refer to no state, so walking through all of them would free nothing
+        try:
+            for found in self.pieces(text):
+                ids.append(b"".join(map(self.__getitem__, found)))
+                if len(self) > self.remembered:
+                    self.older = dict(self)
+                    self.clear()
+        finally:
+            if collects:
+                gc.enable()
         return b"".join(ids)
 
 
 def decoded(ids: Iterable[int], bytes_of: dict[int, bytes], step: int = 4096) -> Iterator[str]:
     """The text of ``ids`` in pieces; bytes that are not UTF-8 become the replacement character."""
     utf8 = codecs.getincrementaldecoder("utf-8")("replace")
-    ids = list(ids)
-    for at in range(0, len(ids), step):
-        yield utf8.decode(b"".join(map(bytes_of.__getitem__, ids[at : at + step])))
+    ids = iter(ids)
+    while some := list(itertools.islice(ids, step)):
+        yield utf8.decode(b"".join(map(bytes_of.__getitem__, some)))
     yield utf8.decode(b"", final=True)
 
 
@@ -263,13 +272,37 @@ def with_text(encoded: DataFrame, ranks_path: str, ids: str = "token_ids", text:
     return rows.mapInArrow(decode, encoded.select(*[F.col(f"`{c}`") for c in others]).schema.add(text, "string"))
 
 
-def document_token_ids(spark: SparkSession, base: str) -> DataFrame:
-    """Number and digest of every document's token ids, and a digest of the text decoded from them.
+def round_trip(documents: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFrame:
+    """Encode every whole text, decode its ids again, and return digests of both, by ``doc_id``.
 
-    The ranks are those of the many-language vocabulary in the folder that ``TOKENIZER_DIR`` names.
+    ``n_tokens`` counts the ids, ``ids_sha256`` is the digest of the decimal ids joined by
+    commas and ``decoded_sha256`` that of the decoded text as UTF-8.  Ids and texts do not
+    leave the task.  NULL texts count as empty.
     """
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = with_ids(tables.read(spark, base, "documents").select("doc_id", "text"), path).drop("text")
-    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    digests = encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), "token_ids")
-    return with_text(digests, path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    with open(ranks_path, "rb") as f:
+        ranks = documents.sparkSession.sparkContext.broadcast(f.read())
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _per_process(lambda: TextEncoder(parse_ranks(ranks.value), pattern), "encode", zlib.crc32(ranks.value), pattern)
+        for b in batches:
+            rows = []
+            for text in b.column(1):
+                ids = array.array("i", encoder.encode((text.as_py() or b"").decode("utf-8", "replace")))
+                listed, back = hashlib.sha256(), hashlib.sha256()
+                for at in range(0, len(ids), 1 << 16):
+                    listed.update(("," * (at > 0) + ",".join(map(str, ids[at : at + (1 << 16)]))).encode())
+                for part in decoded(ids, encoder.transducer.bytes_of):
+                    back.update(part.encode())
+                rows.append((len(ids), listed.hexdigest(), back.hexdigest()))
+            n, listed, back = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(n, pa.int64()), pa.array(listed, pa.string()), pa.array(back, pa.string())], names)
+
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    rows = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(digest, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def document_token_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Every document encoded with the many-language vocabulary in the folder that ``TOKENIZER_DIR`` names, and decoded."""
+    return round_trip(tables.read(spark, base, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -65,3 +66,8 @@ def test_round_trip_in_spark(spark, ranks):
     assert sorted(found.columns) == sorted(df.columns)
     assert sorted(((r.doc_id or 0, r.decoded, r.__getitem__("__other")) for r in found.collect())) == sorted((r[0] or 0, r[1] or "", "x") for r in rows)
     assert byte_bpe.with_text(byte_bpe.with_ids(df.limit(0), path), path).collect() == []
+    listed = {r.doc_id: r.token_ids for r in byte_bpe.with_ids(df, path).collect()}
+    for r in byte_bpe.round_trip(df, path).collect():
+        assert r.n_tokens == len(listed[r.doc_id]) and r.ids_sha256 == hashlib.sha256(",".join(map(str, listed[r.doc_id])).encode()).hexdigest()
+        assert r.decoded_sha256 == hashlib.sha256((rows[3 if r.doc_id is None else r.doc_id - 2**60][1] or "").encode()).hexdigest()
+    assert byte_bpe.round_trip(df.limit(0), path).collect() == []
