@@ -93,6 +93,8 @@ def _extend(found: Column, near: Column, lengths: list[int]) -> Column:
                     lambda x: F.struct(i.alias("start"), (i + n).alias("stop"), x["items"].alias("items")))))),
                 lambda h: h.isNotNull()))))), F.array().cast("array<struct<start:int,stop:int,items:array<string>>>"))
 
+    if not lengths:  # a benchmark without words
+        return F.array().cast("array<struct<start:int,stop:int,items:array<string>>>")
     return F.array_sort(F.flatten(F.array(*[of_length(n) for n in lengths])))
 
 

@@ -167,14 +167,17 @@ def plan_mix(documents: DataFrame, source: str = "source", levels: int = 4) -> D
     return take(sized, plan_blocks(sized, levels), F.col("size")).select("doc_id", "size", "source_size", "target", "taken", "shards")
 
 
-def mix(documents: DataFrame, source: str = "source", levels: int = 4, tasks_per_shard: int = 4) -> DataFrame:
+def mix(documents: DataFrame, source: str = "source", levels: int = 4, task_words: int = 10_000_000) -> DataFrame:
     """The mixed documents, with their columns as they are: a document stands in the result once for each read.
 
     The one document of a source that its target cuts is taken whole when at
     least half of it is due.  Documents without words are left out.  Rows of a
-    shard lie together, in hashed order.
+    shard lie together, in hashed order.  The number of tasks follows the words of
+    ``documents``: about ``task_words`` for each.
     """
-    plan = plan_blocks(_sized(documents, source), levels)
+    sized = _sized(documents, source)
+    plan = plan_blocks(sized, levels)
+    tasks_per_shard = max(1, -(-(sized.agg(F.sum("size")).first()[0] or 0) // (task_words << levels)))
     rows = documents.select(F.struct("*").alias("row"), "doc_id", "text", _source_key(source).alias("src"), _block().alias("block"), _document_key().alias("key"))
     rows = take(rows.withColumn("text_key", F.xxhash64("text")), plan, _n_words(), "text_key").filter(F.col("size") > 0)
     due = F.slice("shards", F.lit(1), F.floor(F.col("taken") / F.col("size") + 0.5).cast("int"))

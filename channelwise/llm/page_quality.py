@@ -42,7 +42,7 @@ def text_measures(documents: DataFrame, host: str = "source") -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     rows = documents.select("doc_id", F.col(host).cast("string").alias("host"), text.alias("text"),
                             words(F.col("text")).alias("words"), lines.alias("lines"))
-    normal = F.transform("lines", lambda line: F.xxhash64(F.lower(F.translate(line, BLANKS + "0123456789", ""))))
+    normal = F.transform("lines", lambda line: F.xxhash64(F.lower(F.translate(line, BLANKS, ""))))
     return rows.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "host", F.xxhash64("text").alias("text_key"),
         F.size("words").cast("long").alias("n_words"),
@@ -60,8 +60,8 @@ def judge(documents: DataFrame, host: str = "source", most_documents: int = 20,
     host hold it; identical texts count once, so copies alone remove nothing.
     ``kept`` needs the base rules met and at least ``least_share`` of the
     characters left.  NULL and empty texts have no words and fail the base
-    rules; documents without host form one host.  Case, digits, and white space
-    do not tell lines apart.
+    rules; documents without host form one host.  Case and white space do not tell
+    lines apart.
     """
     measured = tables.stored(text_measures(documents, host), "line-measures")
     held = measured.select("row", "host", "text_key", F.explode("lines").alias("line")).select("row", "host", "text_key", "line.*")

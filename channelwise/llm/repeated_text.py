@@ -169,7 +169,9 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     single = texts.join(copies, "doc_id", "left_anti")
 
     dealt = single.mapInArrow(_digits, "digit long, doc_id long, at long").repartition("digit")
-    several = dealt.groupBy("digit").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high").select("digit")
+    # Reading every column here lets Spark shuffle the rows once for this and for the join.
+    several = dealt.groupBy("digit").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.max("at").alias("at"))
+    several = several.filter("low < high and at > 0").select("digit")
     open_runs = dealt.join(several.hint("shuffle_hash"), "digit").groupBy("doc_id").agg(F.collect_list(F.struct("digit", "at")).alias("runs"))
     pieces = single.join(open_runs, "doc_id").select("doc_id", "text", "runs")
     pieces = tables.stored(pieces.mapInArrow(_pieces, "doc_id long, digit long, at long, piece binary"), "open-windows")

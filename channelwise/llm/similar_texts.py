@@ -79,16 +79,23 @@ def spread_levels(documents: DataFrame, words: int, counters: int) -> np.ndarray
                 for part in slices(b.column(0)):
                     sets = shingle_sets(part, words)
                     total += np.bincount((np.concatenate(sets) % np.uint64(counters)).astype(np.int64), minlength=counters).astype(np.uint32)
-        chunks = range(0, counters, CHUNK)
-        yield pa.RecordBatch.from_pydict({"chunk": [c // CHUNK for c in chunks], "counts": [total[c : c + CHUNK].astype("<u8").tobytes() for c in chunks]})
+        parts = [(c // CHUNK, total[c : c + CHUNK]) for c in range(0, counters, CHUNK) if total[c : c + CHUNK].any()]
+        small = [part.astype(np.min_scalar_type(part.max())).tobytes() for _, part in parts]
+        yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in parts], pa.int64()), pa.array(small, pa.binary())], ["chunk", "counts"])
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(x, "<u8") for x in rows["counts"])
+        """Sum of tables whose numbers have as few bytes as their largest needs."""
+        total = np.zeros(min(CHUNK, counters), np.uint64)
+        for counts in rows["counts"]:
+            total += np.frombuffer(counts, f"<u{len(counts) // len(total)}")
         return pd.DataFrame({"chunk": rows["chunk"][:1], "counts": [total.tobytes()]})
 
-    parts = documents.select("text").mapInArrow(count, "chunk long, counts binary").withColumn("lot", F.pmod(F.spark_partition_id(), F.lit(64)))
+    # Up to 256 tasks are summed at once; more are summed in lots first.
+    parts = documents.select("text").mapInArrow(count, "chunk long, counts binary").withColumn("lot", F.floor(F.spark_partition_id() / 256))
     parts = parts.groupBy("chunk", "lot").applyInPandas(add, "chunk long, counts binary").groupBy("chunk").applyInPandas(add, "chunk long, counts binary")
-    counts = np.concatenate([np.frombuffer(r["counts"], "<u8") for r in sorted(parts.collect(), key=lambda r: r["chunk"])] or [np.zeros(counters)])
+    counts = np.zeros(counters, np.uint64)
+    for chunk, part in parts.collect():
+        counts[chunk * CHUNK : (chunk + 1) * CHUNK] = np.frombuffer(part, "<u8")
     usual = max(1.0, counts.mean())
     return np.clip(np.log(np.maximum(counts, 1) / usual) / np.log(1.5), 0, 200).astype(np.uint8)
 
@@ -121,14 +128,14 @@ def text_prefixes(documents: DataFrame, rule: Rule, levels: np.ndarray) -> DataF
 
 
 def verified(pairs: DataFrame, prefixes: DataFrame, documents: DataFrame, rule: Rule) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets are linked, after the prefix test under both orders."""
+    """The pairs ``a, b`` whose whole sets are linked, stored, after the prefix test under both orders."""
     need = rule.least_shared(F.col("p.n"), F.col("q.n"))
     least = need + 1 - F.ceil(rule.percent * F.greatest("p.n", "q.n") / 100)
     close = pairs.join(prefixes.alias("p"), F.col("a") == F.col("p.doc_id")).join(prefixes.alias("q"), F.col("b") == F.col("q.doc_id"))
     for order in ("first_a", "first_b"):
         close = close.filter(F.size(F.array_intersect(F.col(f"p.{order}"), F.col(f"q.{order}"))) >= F.greatest(least, F.lit(1)))
     close = tables.stored(close.select("a", "b", need.alias("need")), "close-pairs")
-    named = bounded_broadcast(tables.stored(close.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "close-texts"))
+    named = tables.stored(close.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "close-texts")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -136,9 +143,11 @@ def verified(pairs: DataFrame, prefixes: DataFrame, documents: DataFrame, rule:
                 found = [s.view(np.int64) for part in slices(b.column(1)) for s in shingle_sets(part, rule.words)]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(named, "id", "left_semi").mapInArrow(sets, "id long, shingles array<long>")
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(bounded_broadcast(named), "id", "left_semi").mapInArrow(sets, "id long, shingles array<long>")
     both = close.join(texts.alias("x"), F.col("a") == F.col("x.id")).join(texts.alias("y"), F.col("b") == F.col("y.id"))
-    return both.filter(F.size(F.array_intersect("x.shingles", "y.shingles")) >= F.col("need")).select("a", "b")
+    linked = tables.stored(both.filter(F.size(F.array_intersect("x.shingles", "y.shingles")) >= F.col("need")).select("a", "b"), "linked-pairs")
+    tables.discard(close, named)
+    return linked
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -154,9 +163,11 @@ def components(edges: DataFrame) -> DataFrame:
         step = labels.join(near, F.col("id") == F.col("a")).select("id", F.col("component").alias("before"), F.least("component", "near").alias("next"))
         ahead = labels.select(F.col("id").alias("next"), F.col("component").alias("ahead"))
         new = tables.stored(step.join(ahead, "next").select("id", F.least("next", "ahead").alias("component"), "before"), "labels")
-        labels = new.select("id", "component")
+        tables.discard(labels)
+        labels = new
         if new.filter("component != before").isEmpty():
-            return labels
+            tables.discard(both)
+            return labels.select("id", "component")
 
 
 def group(documents: DataFrame, rule: Rule = Rule(), counters: int = 1 << 22) -> DataFrame:
@@ -183,7 +194,7 @@ def group(documents: DataFrame, rule: Rule = Rule(), counters: int = 1 << 22) ->
 
     stars = shared.filter((F.col("doc_id") != F.col("pivot.doc_id")) & (F.least("n", "pivot.n") >= rule.least_shared(F.col("n"), F.col("pivot.n"))))
     stars = stars.select(F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b")).distinct()
-    links = tables.stored(verified(stars, single, documents, rule), "pivot-links")
+    links = verified(stars, single, documents, rule)
     labels = components(links)
 
     labelled = shared.join(labels, F.col("doc_id") == F.col("id"), "left").select("token", "at", "n", "doc_id", F.coalesce("component", "doc_id").alias("label"))
@@ -193,7 +204,9 @@ def group(documents: DataFrame, rule: Rule = Rule(), counters: int = 1 << 22) ->
     pairs = rest.alias("x").join(rest.alias("y"), (F.col("x.token") == F.col("y.token")) & met)
     pairs = pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
     pairs = pairs.join(stars, ["a", "b"], "left_anti")
-    found = components(links.union(verified(pairs, single, documents, rule)))
+    more = verified(pairs, single, documents, rule)
+    found = components(links.union(more))
+    tables.discard(single, shared, rest, links, more)
 
     named = classes.join(found, F.col("first_id") == F.col("id"), "left").select("set_key", "n", F.coalesce("component", "first_id").alias("component"))
     return prefixes.select("doc_id", "set_key", "n").join(named, ["set_key", "n"], "left").select(
@@ -206,14 +219,18 @@ def keep_first(documents: DataFrame, rule: Rule = Rule()) -> DataFrame:
     Rows are told apart by a number of their own, so ids may repeat or be NULL;
     a NULL id comes after all others.
     """
-    numbered = tables.stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = group(numbered.select(F.col("_row").alias("doc_id"), "text"), rule)
-    later = tables.stored(groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_row"), "component_id"), "near-copies")
+    row = "_row"
+    while row in documents.columns:
+        row = f"_{row}"
+    numbered = tables.with_position(documents, row)
+    groups = group(numbered.select(F.col(row).alias("doc_id"), "text"), rule)
+    later = tables.stored(groups.filter("doc_id != component_id").select(F.col("doc_id").alias(row), "component_id"), "near-copies")
     members = later.union(later.select("component_id", "component_id").distinct())
-    members = tables.stored(numbered.select("_row", "doc_id").join(bounded_broadcast(members), "_row"), "group-members")
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row")
-    dropped = tables.stored(members.select("_row").join(first, "_row", "left_anti"), "dropped-copies")
-    return numbered.join(bounded_broadcast(dropped), "_row", "left_anti").select(documents.columns)
+    members = tables.stored(numbered.select(row, "doc_id").join(bounded_broadcast(members), row), "group-members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("first")).select(f"first.{row}")
+    dropped = tables.stored(members.select(row).join(first, row, "left_anti"), "dropped-copies")
+    tables.discard(later, members)
+    return numbered.join(bounded_broadcast(dropped), row, "left_anti").select(documents.columns)
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:

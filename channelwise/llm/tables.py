@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import uuid
+import weakref
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelwise.session import shared_dir
+from channelwise.session import bounded_broadcast, shared_dir
+from channelwise.sources.storage import remove
+
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -47,4 +52,30 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = work_folder(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[back] = path
+    return back
+
+
+def discard(*frames: DataFrame) -> None:
+    """Delete tables that ``stored`` made, once every result that reads them is stored itself."""
+    for df in frames:
+        if path := _folders.pop(df, None):
+            remove(df.sparkSession, path)
+
+
+def with_position(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with column ``name``: a number of its own for each row, in the order of files and of rows within them.
+
+    Rows read straight from Parquet are numbered by file and place, so nothing is
+    written; others are stored first.
+    """
+    try:
+        files = rows.select(F.col("_metadata.file_path").alias("path")).distinct()
+    except AnalysisException:
+        return with_position(stored(rows, "numbered-rows"), name)
+    numbers = [(path, i << 40) for i, (path,) in enumerate(sorted(files.collect()))]  # as many as the driver lists for the scan anyway
+    numbers = rows.sparkSession.createDataFrame(numbers, "__path string, __first long")
+    placed = rows.select("*", F.col("_metadata.file_path").alias("__path"), F.col("_metadata.row_index").alias("__place"))
+    placed = placed.join(bounded_broadcast(numbers), "__path")
+    return placed.select(*[F.col(f"`{c}`") for c in rows.columns], (F.col("__first") + F.col("__place")).alias(name))

@@ -51,7 +51,8 @@ class TextEncoder:
         self.remembered = remembered
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)  # leaves out the places of ids in the text
+        return np.array(found.ids, self.kind)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` and the end id, as bytes."""
@@ -99,12 +100,12 @@ class TokenFiles:
     shards: list[Shard]
 
 
-def write(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> TokenFiles:
-    """Encode every whole text (NULL: empty) and write the files in ascending order of ``doc_id``.
+def write(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, order: str = "doc_id") -> TokenFiles:
+    """Encode every whole text (NULL: empty) and write the files in ascending order of column ``order``.
 
     ``folder`` lies on storage that the driver and all executors reach by the
     same name.  Each attempt of a task writes files of its own; only those of the
-    attempts that Spark accepts are listed.  Rows with equal ids are ordered by
+    attempts that Spark accepts are listed.  Rows equal in ``order`` are ordered by
     their text's hash.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -112,8 +113,8 @@ def write(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int) -
     encoder = functools.partial(_encoder, settings, end_id)
     files, root = fs.FileSystem.from_uri(folder)
     files.create_dir(root)
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.col(order).alias("at"))
+    rows = rows.repartitionByRange("at").sortWithinPartitions("at", F.xxhash64("text")).select("doc_id", "text")
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text_encoder = encoder()
@@ -203,10 +204,10 @@ def read_back(spark: SparkSession, written: TokenFiles, batch: int = 5000) -> Da
     return shards.mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def tokenized(documents: DataFrame, tokenizer_file: str, end_id: int = 2) -> DataFrame:
-    """Write ``documents`` to a new folder on shared storage and read the files back."""
+def tokenized(documents: DataFrame, tokenizer_file: str, end_id: int = 2, order: str = "doc_id") -> DataFrame:
+    """Write ``documents`` by ``order`` to a new folder on shared storage and read the files back."""
     spark = documents.sparkSession
-    return read_back(spark, write(documents, tables.work_folder(spark, "token-files"), tokenizer_file, end_id))
+    return read_back(spark, write(documents, tables.work_folder(spark, "token-files"), tokenizer_file, end_id, order))
 
 
 def document_token_files(spark: SparkSession, base: str) -> DataFrame:

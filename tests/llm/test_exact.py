@@ -11,9 +11,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from channelwise.llm import decontamination, mixing, page_quality, repeated_text, similar_texts, token_files
+from channelwise.llm import decontamination, mixing, page_quality, repeated_text, similar_texts, tables, token_files
 
 SPACE = r"[^\x20\x09-\x0D]+"
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -158,3 +159,58 @@ def test_token_files_round_trip(spark):
         expected.append((i, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
     assert rows_of(token_files.tokenized(frame(spark, texts), path)) == expected
+
+
+def test_nothing_to_find_in_a_benchmark_without_words(spark):
+    docs = frame(spark, ["one two three " * 10, None, ""])
+    for benchmark in ([], [("q", None), ("r", " .. ")]):
+        found = decontamination.find_overlaps(docs, spark.createDataFrame(benchmark, "item_id string, text string")).collect()
+        assert sorted((r.doc_id, r.n_words, r.n_hit, r.items) for r in found) == [(0, 30, 0, []), (1, 0, 0, []), (2, 0, 0, [])]
+        assert decontamination.keep_clean(docs, spark.createDataFrame(benchmark, "item_id string, text string")).count() == 3
+
+
+def test_documents_of_shared_lines_go_and_number_tables_stay(spark):
+    """``kept`` against a plain count of the texts of a host that hold each line."""
+    rng = random.Random(6)
+    menu = [f"Menu entry {i} with several words in it" for i in range(6)]
+    texts = ["\n".join([*menu, f"only line {i} of this page says something"]) for i in range(30)]
+    texts += ["\n".join(" ".join(str(rng.randrange(10**6)) for _ in range(6)) for _ in range(8)) for _ in range(40)]
+    texts += ["\n".join([menu[0], *(f"own {rng.random()} sentence {rng.random()} and {rng.random()}" for _ in range(5))]) for i in range(30)]
+    df = spark.createDataFrame([(i, t, None if i % 2 else "h") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    holders = collections.defaultdict(set)
+    for i, t in enumerate(texts):
+        for line in t.split("\n"):
+            holders[i % 2, line].add(t)
+    expected = {}
+    for i, t in enumerate(texts):
+        lines = t.split("\n")
+        left = sum(len(x) for x in lines if len(holders[i % 2, x]) <= 10)
+        expected[i] = left >= 0.5 * sum(map(len, lines))
+    found = {r.doc_id: r.kept for r in page_quality.judge(df, most_documents=10).collect()}
+    assert found == expected and set(expected.values()) == {True, False}
+    assert all(found[i] for i in range(30, 100)) and not any(found[i] for i in range(30))
+
+
+def test_token_files_hold_the_order_of_the_mix(spark, scratch_dir):
+    docs = frame(spark, [f"text number {i} " * (i % 5 + 1) for i in range(200)])
+    mixing.mix(docs).write.parquet(f"{scratch_dir}/mixed")
+    mixed = spark.read.parquet(f"{scratch_dir}/mixed")
+    placed = tables.with_position(mixed, "place")
+    order = [r.doc_id for r in placed.orderBy("place").collect()]
+    written = token_files.write(placed, f"{scratch_dir}/tokens", token_files.default_tokenizer(), 2, order="place")
+    stored = [i for s in written.shards for i in np.array(token_files.flat(written.folder, s.name, "documents", "<i8")).tolist()]
+    assert stored == order != sorted(order)
+
+
+def test_positions_without_files(spark):
+    """Rows that come from no file are stored first; a row keeps its columns."""
+    rows = spark.range(50).withColumn("place", F.col("id") * 2).repartition(4)
+    found = tables.with_position(rows, "at").collect()
+    assert len({r["at"] for r in found}) == 50 and all(r.place == 2 * r.id for r in found)
+
+
+def test_empty_tables(spark):
+    docs = frame(spark, ["x"]).limit(0)
+    for result in (repeated_text.remove_repeats(docs), similar_texts.group(docs), similar_texts.keep_first(docs), mixing.plan_mix(docs), mixing.mix(docs),
+                   page_quality.judge(docs), token_files.tokenized(docs, token_files.default_tokenizer())):
+        assert result.collect() == []
