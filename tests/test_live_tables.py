@@ -57,7 +57,7 @@ def test_a_conflict_empties_its_old_day_and_leaves_other_days_alone(spark, scrat
     assert live.take_files(both, spend)
     assert [str(r.day) for r in live.table("metrics").orderBy("day", "channel_name").collect()] == ["2026-01-02", "2026-01-02", "2026-01-03"]
     assert [str(r.day) for r in live.metrics.part(1).collect()] == ["2026-01-01"]  # the only day computed again
-    assert set(os.listdir(f"{scratch_dir}/orders/parts/version=1")) & {f"day=2026-01-0{d}" for d in range(1, 9)} == {"day=2026-01-01"}
+    assert [(r.key, r.gone) for r in live.tables["orders"].part(1).collect()] == [("T1", True)]
     assert not live.take_files(both, spend)
 
 
