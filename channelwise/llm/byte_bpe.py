@@ -53,7 +53,7 @@ class Transducer:
     then the transducer starts afresh.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 180_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 350_000):
         if missing := [b for b in range(256) if bytes([b]) not in ranks]:
             raise ValueError(f"bytes without a token: {missing}")
         self.ranks, self.max_states = ranks, max_states
@@ -168,7 +168,7 @@ class TextEncoder(dict):
     Whether ``pattern`` ends a piece may depend on the next character, but on none after it.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, remembered: int = 150_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, remembered: int = 300_000):
         super().__init__()
         self.transducer = Transducer(ranks)
         self.find = regex.compile(pattern).findall

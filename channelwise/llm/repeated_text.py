@@ -88,6 +88,25 @@ def _digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(digit.view(np.int64)), pa.array(ids[part.first_row + text].astype(np.int64)), pa.array(at.astype(np.int64))], ["digit", "doc_id", "at"])
 
 
+def _of_several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows in order of ``digit, doc_id``: those whose digit stands in several documents.
+
+    Only the last digit's rows wait for the next batch, as long as they are of one document.
+    """
+    held, spread = None, None
+    for b in batches:
+        if not b.num_rows:
+            continue
+        rows = pa.Table.from_batches([held, b]).combine_chunks().to_batches()[0] if held else b
+        digit, doc = rows.column(0).to_numpy(), rows.column(1).to_numpy()
+        edges = np.concatenate([[0], np.flatnonzero(np.diff(digit)) + 1, [len(digit)]])
+        several = doc[edges[:-1]] != doc[edges[1:] - 1]
+        several[0] |= spread is not None and digit[0] == spread
+        done = len(digit) if several[-1] else int(edges[-2])
+        held, spread = (None, digit[-1]) if several[-1] else (rows.slice(done), None)
+        yield rows.slice(0, done).filter(pa.array(np.repeat(several, np.diff(edges))[:done]))
+
+
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``doc_id, text, runs`` to one row for each run, with the bytes that its windows cover."""
     for b in batches:
@@ -162,17 +181,15 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_runs(documents: DataFrame) -> DataFrame:
     """``doc_id, copy, runs`` of the documents that lose text: whole copies, and places with their repeated windows."""
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(F.octet_length("text") >= DEPTH)
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter((F.octet_length("text") >= DEPTH) & F.col("doc_id").isNotNull())
     key = texts.select("doc_id", F.md5("text").alias("key"))
     first = key.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1")
     copies = tables.stored(key.join(first, "key").filter("doc_id != first_id").select("doc_id").distinct(), "text-copies")
     single = texts.join(copies, "doc_id", "left_anti")
 
-    dealt = single.mapInArrow(_digits, "digit long, doc_id long, at long").repartition("digit")
-    # Reading every column here lets Spark shuffle the rows once for this and for the join.
-    several = dealt.groupBy("digit").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.max("at").alias("at"))
-    several = several.filter("low < high and at > 0").select("digit")
-    open_runs = dealt.join(several.hint("shuffle_hash"), "digit").groupBy("doc_id").agg(F.collect_list(F.struct("digit", "at")).alias("runs"))
+    dealt = single.mapInArrow(_digits, "digit long, doc_id long, at long").repartition("digit").sortWithinPartitions("digit", "doc_id")
+    several = dealt.mapInArrow(_of_several, "digit long, doc_id long, at long")
+    open_runs = several.groupBy("doc_id").agg(F.collect_list(F.struct("digit", "at")).alias("runs"))
     pieces = single.join(open_runs, "doc_id").select("doc_id", "text", "runs")
     pieces = tables.stored(pieces.mapInArrow(_pieces, "doc_id long, digit long, at long, piece binary"), "open-windows")
 
@@ -192,7 +209,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     Texts are UTF-8 bytes; NULL and empty texts have none, and texts under 50
     bytes lose nothing.  The first document, by id, keeps a repeated string; a
-    string that repeats within one document only stays.
+    string that repeats within one document only stays.  Rows that share an id are
+    judged as one document and lose the same places; a row with a NULL id loses
+    nothing, and no other row loses text for it.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = rows.join(bounded_broadcast(repeated_runs(documents)), "doc_id", "left")

@@ -214,3 +214,22 @@ def test_empty_tables(spark):
     for result in (repeated_text.remove_repeats(docs), similar_texts.group(docs), similar_texts.keep_first(docs), mixing.plan_mix(docs), mixing.mix(docs),
                    page_quality.judge(docs), token_files.tokenized(docs, token_files.default_tokenizer())):
         assert result.collect() == []
+
+
+def test_a_passage_that_most_documents_share_goes_from_all_but_one(spark):
+    """One passage in nearly every text, ids above 2**53 and a NULL id; small Arrow batches split its rows."""
+    passage = "This passage of well over fifty bytes stands in most of the documents here. "
+    texts = [f"{i} begins so. {passage if i % 10 else ''}And text {i * 7919} ends it." for i in range(300)]
+    first = 2**60
+    rows = [(None if i == 1 else first + i, t) for i, t in enumerate(texts)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = {r.doc_id: r for r in repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for doc_id, text in rows:
+        raw, before = text.encode(), {t[k : k + 50] for i, t in rows if i is not None and doc_id is not None and i < doc_id for k in range(len(t) - 49)}
+        gone = {k + j for k in range(len(raw) - 49) if raw[k : k + 50].decode() in before for j in range(50)}
+        kept = bytes(c for k, c in enumerate(raw) if k not in gone)
+        assert (found[doc_id].n_removed, found[doc_id].kept_sha256) == (len(gone), hashlib.sha256(kept).hexdigest())
+    assert sum(r.n_removed > 50 for r in found.values()) == 268
