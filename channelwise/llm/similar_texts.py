@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from channelwise.llm import tables
@@ -183,8 +183,9 @@ def group(documents: DataFrame, rule: Rule = Rule(), counters: int = 1 << 22) ->
     single = tables.stored(single, "distinct-sets")
 
     tokens = single.select("doc_id", "n", F.posexplode("first_a").alias("at", "token"))
-    pivots = tokens.groupBy("token").agg(F.min(F.struct("at", "doc_id", "n")).alias("pivot"), F.count("*").alias("texts")).filter("texts > 1")
-    shared = tables.stored(tokens.join(pivots.select("token", "pivot"), "token"), "shared-tokens")
+    of_token = Window.partitionBy("token")
+    shared = tokens.withColumns({"pivot": F.min(F.struct("at", "doc_id", "n")).over(of_token), "texts": F.count("*").over(of_token)})
+    shared = tables.stored(shared.filter("texts > 1").drop("texts"), "shared-tokens")
 
     def possible(x: str, y: str) -> Column:
         """Sizes and positions leave room for a link: what precedes the token is not shared."""

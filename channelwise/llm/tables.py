@@ -9,9 +9,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelwise.session import bounded_broadcast, shared_dir
+from channelwise.session import shared_dir
 from channelwise.sources.storage import remove
 
+#: Paths of this many files, some 20 MB, are sent to every executor; more are joined by a shuffle.
+MAX_FILES = 100_000
+#: Whether Spark deletes the shuffle files of a query when it ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
@@ -48,10 +53,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the shared folder and read back.
 
     Cuts the lineage, so a lost executor costs a read and not a recomputation,
-    and gives the planner the exact size of the result.
+    and gives the planner the exact size of the result.  Once it is written,
+    nothing reads the shuffle files behind it, so Spark may delete them at once.
     """
     path = work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    conf, before = df.sparkSession.conf, df.sparkSession.conf.get(CLEANUP, None)
+    conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.unset(CLEANUP) if before is None else conf.set(CLEANUP, before)
     back = df.sparkSession.read.schema(df.schema).parquet(path)
     _folders[back] = path
     return back
@@ -74,8 +85,8 @@ def with_position(rows: DataFrame, name: str) -> DataFrame:
         files = rows.select(F.col("_metadata.file_path").alias("path")).distinct()
     except AnalysisException:
         return with_position(stored(rows, "numbered-rows"), name)
-    numbers = [(path, i << 40) for i, (path,) in enumerate(sorted(files.collect()))]  # as many as the driver lists for the scan anyway
-    numbers = rows.sparkSession.createDataFrame(numbers, "__path string, __first long")
+    paths = sorted(path for (path,) in files.collect())  # as many as the driver lists for the scan anyway
+    numbers = rows.sparkSession.createDataFrame([(path, i << 40) for i, path in enumerate(paths)], "__path string, __first long")
     placed = rows.select("*", F.col("_metadata.file_path").alias("__path"), F.col("_metadata.row_index").alias("__place"))
-    placed = placed.join(bounded_broadcast(numbers), "__path")
+    placed = placed.join(F.broadcast(numbers) if len(paths) <= MAX_FILES else numbers, "__path")
     return placed.select(*[F.col(f"`{c}`") for c in rows.columns], (F.col("__first") + F.col("__place")).alias(name))
