@@ -189,19 +189,21 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
 
     dealt = single.mapInArrow(_digits, "digit long, doc_id long, at long").repartition("digit").sortWithinPartitions("digit", "doc_id")
     several = dealt.mapInArrow(_of_several, "digit long, doc_id long, at long")
-    open_runs = several.groupBy("doc_id").agg(F.collect_list(F.struct("digit", "at")).alias("runs"))
+    open_runs = tables.stored(several.groupBy("doc_id").agg(F.collect_list(F.struct("digit", "at")).alias("runs")), "open-runs")
     pieces = single.join(open_runs, "doc_id").select("doc_id", "text", "runs")
     pieces = tables.stored(pieces.mapInArrow(_pieces, "doc_id long, digit long, at long, piece binary"), "open-windows")
 
     # Equal pieces count once from here on, so a passage of many documents is sorted as one.
     distinct = pieces.groupBy("digit", "piece").agg(F.min("doc_id").alias("first_id"))
     ordered = distinct.repartition("digit").sortWithinPartitions("digit").select("digit", "piece", "first_id")
-    judged = ordered.mapInArrow(_sorted_windows, "digit long, piece binary, first_id long, seen long")
+    judged = tables.stored(ordered.mapInArrow(_sorted_windows, "digit long, piece binary, first_id long, seen long"), "judged-windows")
     everything = F.lit(-1).cast("long")
     marked = pieces.join(judged, ["digit", "piece"]).withColumn("seen", F.when(F.col("doc_id") > F.col("first_id"), everything).otherwise(F.col("seen")))
     runs = marked.filter("seen != 0").groupBy("doc_id").agg(F.collect_list(F.struct("at", "seen")).alias("runs"))
-    return tables.stored(runs.select("doc_id", F.lit(False).alias("copy"), "runs").unionByName(
+    lost = tables.stored(runs.select("doc_id", F.lit(False).alias("copy"), "runs").unionByName(
         copies.select("doc_id", F.lit(True).alias("copy"), F.lit(None).cast(runs.schema["runs"].dataType).alias("runs"))), "repeated-runs")
+    tables.discard(copies, open_runs, pieces, judged)
+    return lost
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
