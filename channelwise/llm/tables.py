@@ -75,18 +75,21 @@ def discard(*frames: DataFrame) -> None:
             remove(df.sparkSession, path)
 
 
-def with_position(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` with column ``name``: a number of its own for each row, in the order of files and of rows within them.
+def with_place(rows: DataFrame, file: str, row: str) -> DataFrame:
+    """``rows`` with the path of the file that holds each (``file``) and its number there (``row``).
 
-    Rows read straight from Parquet are numbered by file and place, so nothing is
-    written; others are stored first.
+    Rows read straight from Parquet have both already; others are stored first.
     """
     try:
-        files = rows.select(F.col("_metadata.file_path").alias("path")).distinct()
+        return rows.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(row))
     except AnalysisException:
-        return with_position(stored(rows, "numbered-rows"), name)
-    paths = sorted(path for (path,) in files.collect())  # as many as the driver lists for the scan anyway
+        return with_place(stored(rows, "placed-rows"), file, row)
+
+
+def with_position(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with column ``name``: a number of its own for each row, in the order of files and of rows within them."""
+    placed = with_place(rows, "__path", "__place")
+    paths = sorted(path for (path,) in placed.select("__path").distinct().collect())  # as many as the driver lists for the scan anyway
     numbers = rows.sparkSession.createDataFrame([(path, i << 40) for i, path in enumerate(paths)], "__path string, __first long")
-    placed = rows.select("*", F.col("_metadata.file_path").alias("__path"), F.col("_metadata.row_index").alias("__place"))
     placed = placed.join(F.broadcast(numbers) if len(paths) <= MAX_FILES else numbers, "__path")
     return placed.select(*[F.col(f"`{c}`") for c in rows.columns], (F.col("__first") + F.col("__place")).alias(name))

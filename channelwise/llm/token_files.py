@@ -1,6 +1,6 @@
 """Token ids of whole documents in flat binary files.
 
-A data set is a folder with three files for each range of document ids: token
+A data set is a folder with three files for each range of documents: token
 ids end to end (unsigned, 16 or 32 bits), the 64-bit position of each document's
 first id (one more entry closes the last), and the 64-bit document ids.  The
 list of files, with the number of ids before each, is ``shards.json``.
@@ -18,6 +18,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ class TextEncoder:
     wherever it stands.  Texts with other runs of white space are encoded whole.
     """
 
-    def __init__(self, tokenizer_json: str, end_id: int, remembered: int = 600_000):
+    def __init__(self, tokenizer_json: str, end_id: int, remembered: int = 250_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         size = self.tokenizer.get_vocab_size()
         self.kind = np.dtype("<u2" if max(size - 1, end_id) < 1 << 16 else "<u4")
@@ -100,55 +101,96 @@ class TokenFiles:
     shards: list[Shard]
 
 
-def write(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, order: str = "doc_id") -> TokenFiles:
+def write(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, order: str | None = "doc_id") -> TokenFiles:
     """Encode every whole text (NULL: empty) and write the files in ascending order of column ``order``.
 
+    Without ``order`` the documents stay as they are stored: each stretch of one of
+    their files becomes a shard, in the order of files and of rows within them, and
+    no text is shuffled.  Rows equal in ``order`` are ordered by their text's hash.
     ``folder`` lies on storage that the driver and all executors reach by the
     same name.  Each attempt of a task writes files of its own; only those of the
-    attempts that Spark accepts are listed.  Rows equal in ``order`` are ordered by
-    their text's hash.
+    attempts that Spark accepts are listed.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         settings = documents.sparkSession.sparkContext.broadcast(f.read())
     encoder = functools.partial(_encoder, settings, end_id)
     files, root = fs.FileSystem.from_uri(folder)
     files.create_dir(root)
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.col(order).alias("at"))
-    rows = rows.repartitionByRange("at").sortWithinPartitions("at", F.xxhash64("text")).select("doc_id", "text")
+    rows = [F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")]
+    if order is None:
+        rows = tables.with_place(documents, "file", "row").select(*rows, "file", "row")
+    else:
+        rows = documents.select(*rows, F.col(order).alias("at")).repartitionByRange("at").sortWithinPartitions("at", F.xxhash64("text"))
+        rows = rows.select("doc_id", "text", F.lit("").alias("file"), F.monotonically_increasing_id().alias("row"))
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text_encoder = encoder()
-        name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
+        text_encoder, shard, follows = encoder(), None, None
         target, path = fs.FileSystem.from_uri(folder)
-        ends, ids = [np.zeros(1, np.int64)], []
-        with target.open_output_stream(f"{path}/{name}.ids") as out:
-            for b in batches:
-                sizes = []
-                for text in b.column(1):
-                    raw = text_encoder.encode(text.as_py())
-                    out.write(raw)
-                    sizes.append(len(raw) // text_encoder.kind.itemsize)
-                ends.append(ends[-1][-1] + np.cumsum(sizes, dtype=np.int64))
-                ids.append(b.column(0).fill_null(NULL_ID).to_numpy())
-                ends = [e for e in ends if len(e)]
-        for kind, parts in (("offsets", ends), ("documents", ids)):
-            with target.open_output_stream(f"{path}/{name}.{kind}") as out:
-                for part in parts:
-                    out.write(part.astype("<i8").tobytes())
-        count = sum(map(len, ids))
-        yield pa.RecordBatch.from_pydict({"name": [name], "documents": [count], "ids": [int(ends[-1][-1])], "width": [text_encoder.kind.itemsize]})
-
-    found = sorted(rows.mapInArrow(save, "name string, documents long, ids long, width long").collect())
+        for b in batches:
+            for part in _stretches(b):
+                file, row = part.column(2)[0].as_py(), part.column(3)[0].as_py()
+                if (file, row) != follows:
+                    if shard:
+                        yield shard.close()
+                    shard = _ShardWriter(target, path, text_encoder, file, row)
+                shard.add(part.column(0), part.column(1))
+                follows = file, row + len(part)
+        if shard:
+            yield shard.close()
+
+    found = sorted(rows.mapInArrow(save, "file string, row long, name string, documents long, ids long, width long").collect())
     shards, base = [], 0
-    for name, count, ids, _ in found:
+    for _, _, name, count, ids, _ in found:
         shards.append(Shard(name, count, ids, base))
         base += ids
-    written = TokenFiles(folder, found[0][3] if found else 2, shards)
+    written = TokenFiles(folder, found[0][5] if found else 2, shards)
     with files.open_output_stream(f"{root}/shards.json") as out:
         out.write(json.dumps(asdict(written)).encode())
     return written
 
 
+def _stretches(b: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``doc_id, text, file, row`` cut where a row does not follow the one before it in the same file."""
+    if not b.num_rows:
+        return
+    row, files = b.column(3).to_numpy(), b.column(2)
+    breaks = (np.diff(row) != 1) | pc.not_equal(files[1:], files[:-1]).to_numpy(zero_copy_only=False)
+    edges = [0, *(np.flatnonzero(breaks) + 1).tolist(), b.num_rows]
+    for a, z in zip(edges, edges[1:]):
+        yield b.slice(a, z - a)
+
+
+class _ShardWriter:
+    """Writes the three files of one shard."""
+
+    def __init__(self, target: fs.FileSystem, path: str, encoder: TextEncoder, file: str, row: int):
+        self.target, self.encoder, self.first = target, encoder, (file, row)
+        self.name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
+        self.path = f"{path}/{self.name}"
+        self.out = target.open_output_stream(f"{self.path}.ids")
+        self.ends, self.documents = [np.zeros(1, np.int64)], []
+
+    def add(self, doc_ids: pa.Array, texts: pa.Array) -> None:
+        sizes = []
+        for text in texts:
+            raw = self.encoder.encode(text.as_py())
+            self.out.write(raw)
+            sizes.append(len(raw) // self.encoder.kind.itemsize)
+        self.ends.append(self.ends[-1][-1] + np.cumsum(sizes, dtype=np.int64))
+        self.documents.append(doc_ids.fill_null(NULL_ID).to_numpy())
+
+    def close(self) -> pa.RecordBatch:
+        """Close the files; returns the shard's row for the list of files."""
+        self.out.close()
+        for kind, parts in (("offsets", self.ends), ("documents", self.documents)):
+            with self.target.open_output_stream(f"{self.path}.{kind}") as out:
+                for part in parts:
+                    out.write(part.astype("<i8").tobytes())
+        file, row = self.first
+        count, ids = sum(map(len, self.documents)), int(self.ends[-1][-1])
+        return pa.RecordBatch.from_pydict({"file": [file], "row": [row], "name": [self.name], "documents": [count], "ids": [ids], "width": [self.encoder.kind.itemsize]})
+
+
 _encoders: dict[tuple, TextEncoder] = {}
 
 
@@ -204,8 +246,8 @@ def read_back(spark: SparkSession, written: TokenFiles, batch: int = 5000) -> Da
     return shards.mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def tokenized(documents: DataFrame, tokenizer_file: str, end_id: int = 2, order: str = "doc_id") -> DataFrame:
-    """Write ``documents`` by ``order`` to a new folder on shared storage and read the files back."""
+def tokenized(documents: DataFrame, tokenizer_file: str, end_id: int = 2, order: str | None = "doc_id") -> DataFrame:
+    """Write ``documents`` by ``order`` (None: as stored) to a new folder on shared storage and read the files back."""
     spark = documents.sparkSession
     return read_back(spark, write(documents, tables.work_folder(spark, "token-files"), tokenizer_file, end_id, order))
 

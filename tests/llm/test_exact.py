@@ -197,9 +197,10 @@ def test_token_files_hold_the_order_of_the_mix(spark, scratch_dir):
     mixed = spark.read.parquet(f"{scratch_dir}/mixed")
     placed = tables.with_position(mixed, "place")
     order = [r.doc_id for r in placed.orderBy("place").collect()]
-    written = token_files.write(placed, f"{scratch_dir}/tokens", token_files.default_tokenizer(), 2, order="place")
-    stored = [i for s in written.shards for i in np.array(token_files.flat(written.folder, s.name, "documents", "<i8")).tolist()]
-    assert stored == order != sorted(order)
+    for name, rows, by in (("sorted", placed, "place"), ("as-stored", mixed, None)):
+        written = token_files.write(rows, f"{scratch_dir}/{name}", token_files.default_tokenizer(), 2, order=by)
+        stored = [i for s in written.shards for i in np.array(token_files.flat(written.folder, s.name, "documents", "<i8")).tolist()]
+        assert stored == order != sorted(order)
 
 
 def test_positions_without_files(spark):
