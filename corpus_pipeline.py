@@ -34,8 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token files in the order in which the mix stored the documents, and list their contents."""
-    placed = tables.with_position(docs.select("doc_id", "text"), "place")
-    return token_files.tokenized(placed, token_files.default_tokenizer(), order="place")
+    return token_files.tokenized(docs.select("doc_id", "text"), token_files.default_tokenizer(), order=None)
 
 
 STAGES = [
