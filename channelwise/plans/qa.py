@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelwise.config import CHANNELS, DEFAULT_AS_OF, OUTLIER_K
+from channelwise.config import CHANNELS, DEFAULT_AS_OF, ORDER_COLUMNS, OUTLIER_K
 from channelwise.functions.parse import ntz_literal, parse_dmy_hm, parse_money_lenient
 from channelwise.functions.render import fixed2, py_str, with_py_float_repr
 from channelwise.functions.text import fold_case, strip_whitespace, title_case
@@ -33,7 +33,7 @@ from channelwise.operators.numbering import number_rows
 from channelwise.plans import schema_check
 from channelwise.session import materialized
 from channelwise.sources.sinks import write_issue_report
-from channelwise.sources.staging import read_schema_contract, read_staging_orders
+from channelwise.sources.staging import read_schema_contract, read_staging_orders, read_stored
 
 STAGES = ("schema", "standardization", "validation")
 ISSUE_COLUMNS = ["grp", "k1", "k2", "export_file", "line_no", "stage", "rule", "issue"]
@@ -48,18 +48,27 @@ def working_frame(staged: DataFrame) -> DataFrame:
     Text columns lose surrounding Unicode whitespace, channels are
     title-cased per letter run, the timestamp is parsed day-first without
     trimming and revenue is read leniently; raw timestamp and revenue stay.
+    Columns that the export lacks stay out, except for the id, which is NULL
+    then, since every message names it.
     """
+    columns = {
+        "customer_id": strip_whitespace("customer_id").alias("customer_id"),
+        "order_timestamp": F.col("order_timestamp"),
+        "channel": title_case(strip_whitespace("channel")).alias("channel"),
+        "revenue": F.col("revenue"),
+        "product": strip_whitespace("product").alias("product"),
+    }
+    parsed = {
+        "order_timestamp": parse_dmy_hm("order_timestamp").alias("order_timestamp_clean"),
+        "revenue": parse_money_lenient("revenue").alias("revenue_clean"),
+    }
+    has_id = "transaction_id" in staged.columns
     return staged.select(
         "export_file",
         "line_no",
-        strip_whitespace("transaction_id").alias("transaction_id"),
-        strip_whitespace("customer_id").alias("customer_id"),
-        "order_timestamp",
-        title_case(strip_whitespace("channel")).alias("channel"),
-        "revenue",
-        strip_whitespace("product").alias("product"),
-        parse_dmy_hm("order_timestamp").alias("order_timestamp_clean"),
-        parse_money_lenient("revenue").alias("revenue_clean"),
+        (strip_whitespace("transaction_id") if has_id else F.lit(None).cast("string")).alias("transaction_id"),
+        *[c for name, c in columns.items() if name in staged.columns],
+        *[c for name, c in parsed.items() if name in staged.columns],
     )
 
 
@@ -81,6 +90,7 @@ class RowRule:
     stage: str
     grp: int
     k1: int
+    column: str  # the staged column that the rule judges; without it the rule raises nothing
     fires: Callable[[dict], Column]
     message: Callable[[dict], Column]
 
@@ -108,6 +118,7 @@ ROW_RULES: list[RowRule] = [
         "standardization",
         3,
         0,
+        "order_timestamp",
         lambda e: F.col("order_timestamp_clean").isNull(),
         lambda e: _prefixed("unparseable order_timestamp '", py_str(F.col("order_timestamp")), "'"),
     ),
@@ -116,6 +127,7 @@ ROW_RULES: list[RowRule] = [
         "standardization",
         4,
         0,
+        "revenue",
         lambda e: F.col("revenue_clean").isNull(),
         lambda e: _prefixed("unparseable revenue '", py_str(F.col("revenue")), "'"),
     ),
@@ -124,6 +136,7 @@ ROW_RULES: list[RowRule] = [
         "standardization",
         5,
         0,
+        "revenue",
         lambda e: F.col("revenue_clean") <= 0,
         lambda e: _prefixed("non-positive revenue ", F.col("__revenue_text")),
     ),
@@ -132,6 +145,7 @@ ROW_RULES: list[RowRule] = [
         "validation",
         7,
         0,
+        "channel",
         lambda e: ~F.coalesce(F.col("channel").isin(*e["channels"]), F.lit(False)),
         lambda e: _prefixed("unexpected channel '", py_str(F.col("channel")), "'"),
     ),
@@ -140,6 +154,7 @@ ROW_RULES: list[RowRule] = [
         "validation",
         8,
         0,
+        "order_timestamp",
         lambda e: F.col("order_timestamp_clean") > ntz_literal(e["as_of"]),
         lambda e: _prefixed(
             "future-dated order ", F.date_format("order_timestamp_clean", "yyyy-MM-dd HH:mm:ss")
@@ -150,6 +165,7 @@ ROW_RULES: list[RowRule] = [
         "validation",
         9,
         0,
+        "revenue",
         lambda e: F.col("revenue_clean") > e["threshold"],
         lambda e: _prefixed(
             "revenue outlier ",
@@ -171,6 +187,7 @@ MISSING_RULES: list[RowRule] = [
         "validation",
         10,
         i,
+        col.removesuffix("_clean"),
         (lambda c: (lambda e: _missing_text(c) if c != "revenue_clean" else F.col(c).isNull()))(col),
         (lambda c: (lambda e: _prefixed(f"missing {c}")))(col),
     )
@@ -179,13 +196,11 @@ MISSING_RULES: list[RowRule] = [
 
 
 def _env(wf: DataFrame, as_of: dt.datetime, k: float, channels: Sequence[str]) -> dict:
-    stats = revenue_stats(wf)
-    return {
-        "as_of": as_of,
-        "channels": list(channels),
-        "stats": stats,
-        "threshold": stats["mean"] + F.lit(k) * stats["std"],
-    }
+    env = {"as_of": as_of, "channels": list(channels)}
+    if "revenue" in wf.columns:
+        stats = revenue_stats(wf)
+        env |= {"stats": stats, "threshold": stats["mean"] + F.lit(k) * stats["std"]}
+    return env
 
 
 def row_issues(
@@ -195,8 +210,13 @@ def row_issues(
     k: float = OUTLIER_K,
     channels: Sequence[str] = CHANNELS,
 ) -> DataFrame:
-    """Issues raised by ``rules`` on each working-frame row, in one pass."""
+    """Issues raised by ``rules`` on each working-frame row, in one pass.
+
+    Rules on a column that the frame lacks are left out: the schema check reports
+    such a column once.
+    """
     env = _env(wf, as_of, k, channels)
+    rules = [r for r in rules if r.column in wf.columns]
     names = {r.name for r in rules}
     needs_text = None
     if "qa_non_positive_revenue" in names:
@@ -220,7 +240,7 @@ def row_issues(
             ),
         )
         for r in rules
-    ]
+    ] or [F.lit(None).cast("struct<grp int, k1 int, k2 int, stage string, rule string, issue string>")]
     return frame.select(
         "export_file", "line_no", "transaction_id", F.inline(F.array_compact(F.array(*entries)))
     )
@@ -229,9 +249,16 @@ def row_issues(
 # --------------------------------------------------------------------------- key rules
 
 
+def _with_ids(staged: DataFrame) -> DataFrame:
+    """``staged``, or no rows where it has no transaction ids that could repeat."""
+    if "transaction_id" in staged.columns:
+        return staged
+    return staged.filter(F.lit(False)).withColumn("transaction_id", F.lit(None).cast("string"))
+
+
 def duplicate_raw_keys_frame(staged: DataFrame) -> DataFrame:
     """Raw ids (ignoring case; NULLs form one group) on two or more staged rows."""
-    g = staged.groupBy(fold_case("transaction_id").alias("__k")).agg(
+    g = _with_ids(staged).groupBy(fold_case("transaction_id").alias("__k")).agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.struct("export_file", "line_no", "transaction_id")).alias("__first"),
     )
@@ -296,19 +323,13 @@ def all_issues(
         _as_issues(schema_check.nullability_mismatch_frame(described, contract), 0, F.col("ordinal"), 2, None, None, "qa_nullability_mismatch"),
         _as_issues(schema_check.unexpected_columns_frame(described, contract), 1, F.col("position"), 0, None, None, "qa_unexpected_columns"),
     ]
-    present = set(staged.columns)
-    if "transaction_id" in present:
-        parts.append(
-            _as_issues(duplicate_raw_keys_frame(staged), 2, 0, 0, "first_file", "first_line", "qa_duplicate_raw_keys")
-        )
-    needed = {"transaction_id", "customer_id", "order_timestamp", "channel", "revenue", "product"}
-    if needed <= present:
-        wf = working_frame(staged)
-        rows = row_issues(wf, ROW_RULES + MISSING_RULES, as_of, k)
-        parts.append(rows.select(*ISSUE_COLUMNS))
-        parts.append(
-            _as_issues(duplicate_clean_keys_frame(wf), 6, 0, 0, "first_file", "first_line", "qa_duplicate_clean_keys")
-        )
+    rows = row_issues(working_frame(staged), ROW_RULES + MISSING_RULES, as_of, k)
+    clean_keys = duplicate_clean_keys_frame(working_frame(_with_ids(staged)))
+    parts += [
+        _as_issues(duplicate_raw_keys_frame(staged), 2, 0, 0, "first_file", "first_line", "qa_duplicate_raw_keys"),
+        rows.select(*ISSUE_COLUMNS),
+        _as_issues(clean_keys, 6, 0, 0, "first_file", "first_line", "qa_duplicate_clean_keys"),
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -369,7 +390,9 @@ def order_issue_flags_frame(
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_staging_orders(spark, data_dir)
+    """Staged orders with the business columns that are stored; a fixed schema alone would show absent ones as NULL."""
+    stored = read_stored(spark, data_dir, "staging_orders").columns
+    return read_staging_orders(spark, data_dir).drop(*[c for c in ORDER_COLUMNS if c not in stored])
 
 
 def issues(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -440,7 +463,7 @@ def qa_duplicate_raw_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qa_duplicate_clean_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whitespace-stripped transaction ids on more than one staged row."""
-    return duplicate_clean_keys_frame(working_frame(_staged(spark, data_dir)))
+    return duplicate_clean_keys_frame(working_frame(_with_ids(_staged(spark, data_dir))))
 
 
 def qa_report(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -83,6 +83,20 @@ def test_missing_and_unexpected_columns(spark, small_dir):
     assert issues.filter("rule = 'qa_duplicate_raw_keys'").count() > 0
 
 
+def test_rules_on_absent_columns_raise_nothing(spark, small_dir, scratch_dir):
+    """A stored export without some columns: one schema issue for each, and no row issues from them."""
+    rows = spark.read.parquet(os.path.join(small_dir, "staging_orders.parquet"))
+    spark.read.parquet(os.path.join(small_dir, "schema_contract.parquet")).write.parquet(f"{scratch_dir}/schema_contract.parquet")
+    rows.drop("product", "revenue", "transaction_id").write.parquet(f"{scratch_dir}/staging_orders.parquet")
+    found = {(r.rule, r.k1): r["count"] for r in qa.issues(spark, scratch_dir).groupBy("rule", "k1").count().collect()}
+    whole = {(r.rule, r.k1): r["count"] for r in qa.issues(spark, small_dir).groupBy("rule", "k1").count().collect()}
+    judged = {"qa_unparseable_timestamp", "qa_unexpected_channel", "qa_future_dated", "qa_missing_critical"}
+    assert {k: n for k, n in found.items() if k[0] in judged} == {k: n for k, n in whole.items() if k[0] in judged and k != ("qa_missing_critical", 3)}
+    assert sum(n for (rule, _), n in found.items() if rule == "qa_missing_columns") == 3
+    assert not {rule for rule, _ in found} - judged - {"qa_missing_columns", "qa_type_mismatch", "qa_nullability_mismatch"}
+    assert qa.qa_revenue_outlier(spark, scratch_dir).count() == qa.qa_duplicate_clean_keys(spark, scratch_dir).count() == 0
+
+
 def test_stage_summary_counts_total_even_when_empty(spark, small_dir):
     rows = spark.read.parquet(os.path.join(small_dir, "staging_orders.parquet")).limit(0)
     contract = spark.read.parquet(os.path.join(small_dir, "schema_contract.parquet"))
