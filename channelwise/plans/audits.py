@@ -97,11 +97,11 @@ def unknown_labels_frame(staged: DataFrame, lookup: DataFrame, label: str = "cha
     return first_spelling(keyed, label).select(F.col("__first.__spelling").alias(label))
 
 
-def unknown_metrics_frame(accepted_alerts: DataFrame, known=KNOWN_METRICS) -> DataFrame:
+def unknown_metrics_frame(accepted_alerts: DataFrame, known=KNOWN_METRICS, order_cols=("export_file", "line_no")) -> DataFrame:
     """Distinct (ignoring case) loaded alert metrics outside the known list."""
     known_upper = [m.upper() for m in known]
     unknown = accepted_alerts.filter(~fold_case(F.col("metric")).isin(*known_upper))
-    return first_spelling(unknown, "metric").select(F.col("__first.__spelling").alias("metric"))
+    return first_spelling(unknown, "metric", order_cols).select(F.col("__first.__spelling").alias("metric"))
 
 
 def duplicate_rows_frame(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -14,6 +14,7 @@ fact is never shuffled by channel (only a handful of values).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,10 @@ ALERTS_FACT = [
 ]
 
 
+#: What a load does with its checked rows before it splits them; jobs that write both parts store them here, so they are computed once.
+Keep = Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class LoadResult:
     """Rows a load accepts and the rows it sets aside with their reasons."""
@@ -81,6 +86,11 @@ class LoadResult:
     accepted: DataFrame
 
 
+def as_planned(checked: DataFrame) -> DataFrame:
+    """Leaves checked rows as a plan, for callers that read only one part of a load."""
+    return checked
+
+
 class LoadRejected(ValueError):
     """Raised by a load in ``fail`` mode when any row breaks a constraint."""
 
@@ -204,9 +214,9 @@ def checked_orders(staged: DataFrame, channels: DataFrame) -> DataFrame:
     return with_reasons(typed, checks)
 
 
-def load_orders(staged: DataFrame, channels: DataFrame, on_error: str = "quarantine") -> LoadResult:
+def load_orders(staged: DataFrame, channels: DataFrame, on_error: str = "quarantine", keep: Keep = as_planned) -> LoadResult:
     """Split order survivors into the orders fact and the quarantine (rules: ``checked_orders``)."""
-    checked = checked_orders(staged, channels)
+    checked = keep(checked_orders(staged, channels))
     accepted = passed(checked)
     loaded = accepted.select(*ORDERS_FACT)
     rejected = failed(checked).select(
@@ -244,7 +254,7 @@ def typed_spend_frame(staged: DataFrame, channels: DataFrame) -> DataFrame:
     )
 
 
-def load_spend(staged: DataFrame, channels: DataFrame, on_error: str = "quarantine") -> LoadResult:
+def load_spend(staged: DataFrame, channels: DataFrame, on_error: str = "quarantine", keep: Keep = as_planned) -> LoadResult:
     """Split spend survivors into the spend fact (paid channels) and the quarantine."""
     typed = _typed_spend_detail(staged, channels)
     checks = [
@@ -257,7 +267,7 @@ def load_spend(staged: DataFrame, channels: DataFrame, on_error: str = "quaranti
         Check("negative_raw_spend", F.col("raw_spend") < 0),
         Check("negative_net_spend", F.col("net_spend") < 0),
     ]
-    checked = with_reasons(typed, checks)
+    checked = keep(with_reasons(typed, checks))
     accepted = passed(checked).withColumn("spend_id", F.monotonically_increasing_id())
     loaded = accepted.select(*SPEND_FACT)
     rejected = failed(checked).select(
@@ -286,7 +296,7 @@ def typed_alerts_frame(staged: DataFrame, channels: DataFrame) -> DataFrame:
     )
 
 
-def load_alerts(staged: DataFrame, channels: DataFrame, on_error: str = "quarantine") -> LoadResult:
+def load_alerts(staged: DataFrame, channels: DataFrame, on_error: str = "quarantine", keep: Keep = as_planned) -> LoadResult:
     """Split staged alerts into the alerts fact and the quarantine."""
     typed = typed_alerts_frame(staged, channels)
     checks = [
@@ -297,7 +307,7 @@ def load_alerts(staged: DataFrame, channels: DataFrame, on_error: str = "quarant
         Check("bad_current_period_value", F.col("current_period_value").isNull()),
         Check("bad_comparison_period_value", F.col("comparison_period_value").isNull()),
     ]
-    checked = with_reasons(typed, checks)
+    checked = keep(with_reasons(typed, checks))
     accepted = passed(checked).withColumn("alert_id", F.monotonically_increasing_id())
     loaded = accepted.select(*ALERTS_FACT)
     rejected = failed(checked).select(
@@ -309,16 +319,16 @@ def load_alerts(staged: DataFrame, channels: DataFrame, on_error: str = "quarant
 # --------------------------------------------------------------------------- jobs
 
 
-def orders_result(spark: SparkSession, data_dir: str) -> LoadResult:
-    return load_orders(read_staging_orders(spark, data_dir), read_channels(spark, data_dir))
+def orders_result(spark: SparkSession, data_dir: str, keep: Keep = as_planned) -> LoadResult:
+    return load_orders(read_staging_orders(spark, data_dir), read_channels(spark, data_dir), keep=keep)
 
 
-def spend_result(spark: SparkSession, data_dir: str) -> LoadResult:
-    return load_spend(read_staging_spend(spark, data_dir), read_channels(spark, data_dir))
+def spend_result(spark: SparkSession, data_dir: str, keep: Keep = as_planned) -> LoadResult:
+    return load_spend(read_staging_spend(spark, data_dir), read_channels(spark, data_dir), keep=keep)
 
 
-def alerts_result(spark: SparkSession, data_dir: str) -> LoadResult:
-    return load_alerts(read_staging_alerts(spark, data_dir), read_channels(spark, data_dir))
+def alerts_result(spark: SparkSession, data_dir: str, keep: Keep = as_planned) -> LoadResult:
+    return load_alerts(read_staging_alerts(spark, data_dir), read_channels(spark, data_dir), keep=keep)
 
 
 def orders_load(spark: SparkSession, data_dir: str) -> DataFrame:

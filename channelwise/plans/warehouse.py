@@ -24,6 +24,7 @@ from channelwise.functions.parse import ntz_literal
 from channelwise.plans import metrics, qa
 from channelwise.plans.load import LoadResult, alerts_result, load_alerts, load_orders, load_spend, orders_result, spend_result
 from channelwise.plans.quality_log import LOG_COLUMNS, order_log_entries, spend_log_entries
+from channelwise.session import materialized
 from channelwise.sources.sinks import (
     append_log,
     next_id_base,
@@ -74,12 +75,13 @@ def run_warehouse_load(
         written.append((name, rows))
         register_table(spark, namespace, name, f"{root}/{name}", partitioned)
 
-    orders = load_orders(staged_orders, channels, on_error)
-    spend = load_spend(staged_spend, channels, on_error)
-    alerts = load_alerts(staged_alerts, channels, on_error)
+    orders = load_orders(staged_orders, channels, on_error, keep=materialized)
+    spend = load_spend(staged_spend, channels, on_error, keep=materialized)
+    alerts = load_alerts(staged_alerts, channels, on_error, keep=materialized)
 
     put("channels", write_table(channels, f"{root}/channels"))
     log_path = f"{root}/data_quality_log"
+    first_log_id = next_id_base(spark, log_path, "log_id")
     entries = order_log_entries(staged_orders).unionByName(spend_log_entries(staged_spend))
     log_rows = append_log(spark, entries.withColumn("logged_at", ntz_literal(as_of)), log_path)
     put("orders", write_by_month(orders.loaded, f"{root}/orders", "order_timestamp", ["channel_id"], "order_month"), True)
@@ -90,9 +92,17 @@ def run_warehouse_load(
     put("alerts_rejected", write_table(alerts.rejected, f"{root}/alerts_rejected"))
     written.append(("data_quality_log", log_rows))
     register_table(spark, namespace, "data_quality_log", log_path)
+    write_table(spark.createDataFrame([(first_log_id, log_rows)], "first_log_id long, log_rows long"), f"{root}/last_load")
     return written
 
 
+def last_log_entries(spark: SparkSession, root: str) -> DataFrame:
+    """The quality-log entries that the last warehouse load under ``root`` appended."""
+    first, n = spark.read.parquet(f"{root}/last_load").first()
+    log_id = F.col("log_id")
+    return spark.read.parquet(f"{root}/data_quality_log").filter((log_id >= first) & (log_id < first + n))
+
+
 def warehouse_load(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -123,18 +133,18 @@ def orders_table(spark: SparkSession, data_dir: str, root: str | None = None, as
     A rerun replaces the table with the same rows and adds its log entries.
     """
     _log(spark, order_log_entries(read_staging_orders(spark, data_dir)), root, as_of)
-    return _publish(spark, orders_result(spark, data_dir), "orders", root)
+    return _publish(spark, orders_result(spark, data_dir, keep=materialized), "orders", root)
 
 
 def spend_table(spark: SparkSession, data_dir: str, root: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Load the spend table and its quarantine, log the defects of the staged spend, and return the table."""
     _log(spark, spend_log_entries(read_staging_spend(spark, data_dir)), root, as_of)
-    return _publish(spark, spend_result(spark, data_dir), "spend", root)
+    return _publish(spark, spend_result(spark, data_dir, keep=materialized), "spend", root)
 
 
 def alerts_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the alerts table and its quarantine, and return the table."""
-    return _publish(spark, alerts_result(spark, data_dir), "alerts", root)
+    return _publish(spark, alerts_result(spark, data_dir, keep=materialized), "alerts", root)
 
 
 def quality_log_append(spark: SparkSession, data_dir: str, root: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
