@@ -78,9 +78,10 @@ def test_missing_and_unexpected_columns(spark, small_dir):
     unexpected = [tuple(r) for r in schema_check.unexpected_columns_frame(described, contract).collect()]
     assert missing == [("schema", "Missing column: product", 6)]
     assert unexpected == [("schema", "Unexpected column found: coupon", 9)]
-    issues = qa.all_issues(altered, described, contract)
-    assert issues.filter("rule = 'qa_unparseable_revenue'").count() == 0
-    assert issues.filter("rule = 'qa_duplicate_raw_keys'").count() > 0
+    found = {r.rule: r["count"] for r in qa.all_issues(altered, described, contract).groupBy("rule").count().collect()}
+    whole = {r.rule: r["count"] for r in qa.issues(spark, small_dir).groupBy("rule").count().collect()}
+    row_rules = {"qa_duplicate_raw_keys", "qa_unparseable_revenue", "qa_revenue_outlier", "qa_missing_critical"}  # none judges the product
+    assert {rule: found[rule] for rule in row_rules} == {rule: whole[rule] for rule in row_rules}
 
 
 def test_rules_on_absent_columns_raise_nothing(spark, small_dir, scratch_dir):
