@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from channelwise.llm import tables
 from channelwise.llm.textbytes import TextSlice, slices
-from channelwise.session import bounded_broadcast
 
 DEPTH = 50
 GRAM = 20
@@ -216,7 +215,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     nothing, and no other row loses text for it.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = rows.join(bounded_broadcast(repeated_runs(documents)), "doc_id", "left")
+    rows = rows.join(repeated_runs(documents), "doc_id", "left")  # the runs grow with the corpus, so they are never broadcast
     return rows.select("doc_id", "text", "copy", "runs").mapInArrow(_digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
