@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from channelwise.functions.text import fold_case
 
 REASONS = "reasons"
+# Rows with a blank key are joined in this many shares.
+BLANK_SHARES = 1000
 
 
 @dataclass(frozen=True)
@@ -45,14 +47,21 @@ def too_long(c: Column, limit: int) -> Column:
     return F.char_length(c) > limit
 
 
-def flag_keys(df: DataFrame, key: Column, keys: DataFrame, flag: str) -> DataFrame:
+def flag_keys(df: DataFrame, key: Column, keys: DataFrame, flag: str, place: Sequence[str]) -> DataFrame:
     """Add boolean ``flag``: the row's ``key`` (folded case) is in ``keys.__key``.
 
     ``keys`` is usually small (conflicts are rare); adaptive execution then
-    broadcasts it at run time and otherwise keeps a shuffle join.
+    broadcasts it at run time and otherwise keeps a shuffle join.  Exports
+    without ids may leave most keys NULL or empty: such rows are dealt over
+    ``BLANK_SHARES`` shares by the columns ``place``, which tell rows apart, so
+    they never meet in one task.
     """
-    marked = keys.select("__key", F.lit(True).alias(flag))
-    joined = df.join(marked, fold_case(key) == F.col("__key"), "left").drop("__key")
+    folded = fold_case(key)
+    blank = F.coalesce(folded == "", F.lit(True))
+    share = F.when(blank, F.pmod(F.xxhash64(*place), F.lit(BLANK_SHARES))).otherwise(F.lit(0).cast("long"))
+    shares = F.when(F.col("__key") == "", F.sequence(F.lit(0), F.lit(BLANK_SHARES - 1))).otherwise(F.array(F.lit(0))).cast("array<bigint>")
+    marked = keys.select("__key", F.explode(shares).alias("__share"), F.lit(True).alias(flag))
+    joined = df.join(marked, (folded == F.col("__key")) & (share == F.col("__share")), "left").drop("__key", "__share")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

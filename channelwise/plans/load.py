@@ -198,7 +198,7 @@ def checked_orders(staged: DataFrame, channels: DataFrame) -> DataFrame:
     # Counting ids over the survivors reuses their shuffle instead of a new
     # pass over the staged rows; the count is combined map-side.
     conflicts = repeated_keys(survivors, F.col("transaction_id"))
-    typed = flag_keys(typed, F.col("transaction_id"), conflicts, "key_conflict")
+    typed = flag_keys(typed, F.col("transaction_id"), conflicts, "key_conflict", ["export_file", "line_no"])
     checks = [
         Check("bad_order_timestamp", F.col("order_timestamp").isNull()),
         Check("bad_revenue", ~F.col("revenue_blank") & F.col("revenue").isNull()),

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from channelwise.operators.constraints import Check, failed, passed, repeated_keys, with_reasons
+from channelwise.operators.constraints import Check, failed, flag_keys, passed, repeated_keys, with_reasons
 from channelwise.operators.copies import copy_survivors, extra_copies
 from channelwise.operators.expand import expand_counts
 from channelwise.operators.numbering import number_rows
@@ -81,6 +81,26 @@ def test_repeated_keys_ignore_case_and_nulls(spark):
     assert got == ["", "A"]
 
 
+def test_rows_without_a_key_are_spread_in_the_conflict_join(spark):
+    """Three quarters of the rows have a NULL or empty key; the shuffle join still deals them evenly."""
+    keys = [None, "", None, "", None, "", "k"]
+    rows = [(i, f"k{i // 2}" if keys[i % 7] == "k" else keys[i % 7]) for i in range(7000)] + [(7000, "Twice"), (7001, "tWICE")]
+    df = spark.createDataFrame(rows, "n int, k string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        flagged = flag_keys(df, F.col("k"), repeated_keys(df, F.col("k")), "repeated", ["n"])
+        got = flagged.select("n", "repeated", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r.n: r.repeated for r in got} == {n: k == "" or n >= 7000 for n, k in rows} and len(got) == len(rows)
+    sizes = Counter(r.task for r in got)
+    assert len(sizes) == 8 and max(sizes.values()) < 2 * len(rows) / 8
+
+
 def test_reasons_name_every_failed_check(spark):
     df = spark.createDataFrame([(1, None), (-1, "x"), (None, "y")], "a int, b string")
     checked = with_reasons(
