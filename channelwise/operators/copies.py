@@ -24,8 +24,17 @@ from channelwise.functions.text import fold_case
 from channelwise.operators.expand import expand_counts
 
 
-def _group_keys(content_cols: Sequence[str]) -> list[Column]:
-    return [fold_case(F.col(c)).alias(f"__copy_key_{i}") for i, c in enumerate(content_cols)]
+def content_digest(content_cols: Sequence[str]) -> Column:
+    """A 16-byte digest of a row's content, letter case ignored; a NULL differs from every text.
+
+    Grouping by it moves and sorts 16 bytes a row in place of a folded copy of every column.
+    Each text goes in with its length, so no two contents give the same input.
+    """
+    parts = []
+    for name in content_cols:
+        text = fold_case(F.col(name).cast("string"))
+        parts.append(F.coalesce(F.concat(F.char_length(text), F.lit("="), text), F.lit("-")))
+    return F.unhex(F.md5(F.concat(*parts)))
 
 
 def copy_survivors(
@@ -40,7 +49,7 @@ def copy_survivors(
     the first row of every group it holds before anything moves, so a huge
     group shrinks to one row per task first.
     """
-    first = Window.partitionBy(*_group_keys(content_cols)).orderBy(*[F.col(c) for c in order_cols])
+    first = Window.partitionBy(content_digest(content_cols)).orderBy(*[F.col(c) for c in order_cols])
     return (
         df.withColumn("__copy_rank", F.row_number().over(first))
         .filter(F.col("__copy_rank") == 1)
@@ -61,13 +70,11 @@ def extra_copies(
     the later per-group step by the number of spellings a group has, not by
     its size; the counts are then expanded back into rows across tasks.
     """
-    keys = _group_keys(content_cols)
-    key_names = [f"__copy_key_{i}" for i in range(len(content_cols))]
-    by_ident = df.groupBy(*keys, identifier.alias("row_identifier")).agg(
+    by_ident = df.groupBy(content_digest(content_cols).alias("__content"), identifier.alias("row_identifier")).agg(
         F.count(F.lit(1)).alias("__rows"),
         F.min(F.struct(*[F.col(c) for c in order_cols])).alias("__first_pos"),
     )
-    group = Window.partitionBy(*key_names)
+    group = Window.partitionBy("__content")
     marked = by_ident.withColumn(
         "__extra",
         F.col("__rows")

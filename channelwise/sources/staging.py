@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from channelwise.config import ALERT_COLUMNS, ORDER_COLUMNS, SPEND_COLUMNS
+from channelwise.session import estimated_bytes
 
 LINEAGE_FIELDS = [
     T.StructField("export_file", T.StringType()),
@@ -44,6 +45,9 @@ SCHEMA_CONTRACT_SCHEMA = T.StructType(
     ]
 )
 
+# Stored bytes of an export in each part when a scan is redistributed.
+SPREAD_BYTES = 8 * 1024 * 1024
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -57,11 +61,13 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     redistributed by a hash of the source position (deterministic on retry,
     unlike round-robin, and without round-robin's per-task sort); a scan with
     enough splits (the normal case on a cluster) is returned unchanged,
-    without an extra shuffle.
+    without an extra shuffle.  The number of parts grows with the input, so
+    that no task has to sort more than about ``SPREAD_BYTES`` of stored rows.
     """
     target = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, "export_file", "line_no")
+        parts = max(target, (estimated_bytes(df) or 0) // SPREAD_BYTES)
+        return df.repartition(parts, "export_file", "line_no")
     return df
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from channelwise.operators.constraints import Check, failed, flag_keys, passed, repeated_keys, with_reasons
-from channelwise.operators.copies import copy_survivors, extra_copies
+from channelwise.operators.copies import content_digest, copy_survivors, extra_copies
 from channelwise.operators.expand import expand_counts
 from channelwise.operators.numbering import number_rows
 
@@ -121,3 +122,13 @@ def test_hot_copy_group_is_reduced_before_the_shuffle(spark):
     assert extra_copies(df, ["k", "v"], F.col("k")).count() == 2999
     plan = survivors._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_copies_are_grouped_by_a_short_digest(spark):
+    rows = [("ab", "c"), ("a", "bc"), (None, "abc"), ("", "abc"), ("-", "abc"), ("AB", "C")]
+    df = spark.createDataFrame(rows, "k string, v string")
+    assert df.select(content_digest(["k", "v"]).alias("d")).distinct().count() == 5
+    placed = spark.createDataFrame([("f", i, *r) for i, r in enumerate(rows)], SCHEMA)
+    plan = copy_survivors(placed, ["k", "v"])._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Exchange hashpartitioning\((.*?)\), ENSURE", plan)
+    assert keys and all(len(k.split(",")) == 2 for k in keys)  # the digest and the number of partitions
