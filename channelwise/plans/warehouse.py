@@ -22,9 +22,8 @@ from pyspark.sql import types as T
 from channelwise.config import DEFAULT_AS_OF
 from channelwise.functions.parse import ntz_literal
 from channelwise.plans import metrics, qa
-from channelwise.plans.load import LoadResult, alerts_result, load_alerts, load_orders, load_spend, orders_result, spend_result
+from channelwise.plans.load import LoadResult, alerts_result, load_alerts, load_orders, load_spend, orders_result, spend_result, stored_once
 from channelwise.plans.quality_log import LOG_COLUMNS, order_log_entries, spend_log_entries
-from channelwise.session import materialized
 from channelwise.sources.sinks import (
     append_log,
     next_id_base,
@@ -75,9 +74,9 @@ def run_warehouse_load(
         written.append((name, rows))
         register_table(spark, namespace, name, f"{root}/{name}", partitioned)
 
-    orders = load_orders(staged_orders, channels, on_error, keep=materialized)
-    spend = load_spend(staged_spend, channels, on_error, keep=materialized)
-    alerts = load_alerts(staged_alerts, channels, on_error, keep=materialized)
+    orders = load_orders(staged_orders, channels, on_error, keep=stored_once)
+    spend = load_spend(staged_spend, channels, on_error, keep=stored_once)
+    alerts = load_alerts(staged_alerts, channels, on_error, keep=stored_once)
 
     put("channels", write_table(channels, f"{root}/channels"))
     log_path = f"{root}/data_quality_log"
@@ -133,18 +132,18 @@ def orders_table(spark: SparkSession, data_dir: str, root: str | None = None, as
     A rerun replaces the table with the same rows and adds its log entries.
     """
     _log(spark, order_log_entries(read_staging_orders(spark, data_dir)), root, as_of)
-    return _publish(spark, orders_result(spark, data_dir, keep=materialized), "orders", root)
+    return _publish(spark, orders_result(spark, data_dir, keep=stored_once), "orders", root)
 
 
 def spend_table(spark: SparkSession, data_dir: str, root: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Load the spend table and its quarantine, log the defects of the staged spend, and return the table."""
     _log(spark, spend_log_entries(read_staging_spend(spark, data_dir)), root, as_of)
-    return _publish(spark, spend_result(spark, data_dir, keep=materialized), "spend", root)
+    return _publish(spark, spend_result(spark, data_dir, keep=stored_once), "spend", root)
 
 
 def alerts_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the alerts table and its quarantine, and return the table."""
-    return _publish(spark, alerts_result(spark, data_dir, keep=materialized), "alerts", root)
+    return _publish(spark, alerts_result(spark, data_dir, keep=stored_once), "alerts", root)
 
 
 def quality_log_append(spark: SparkSession, data_dir: str, root: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
