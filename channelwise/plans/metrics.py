@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from channelwise.config import DEFAULT_AS_OF, EARLIEST_VALID, PAID_CHANNELS, UNPAID_CHANNELS
@@ -227,17 +227,18 @@ def missing_order_days_frame(
 ) -> DataFrame:
     """Per channel, days inside its order-date span (within the plausible range) without orders.
 
-    Each channel's span is expanded into its days (a few thousand at most)
-    and the days that have accepted orders are removed with an anti join.
+    The accepted orders are reduced to their days (a few thousand a channel at
+    most) in one pass; each gap between two of them is expanded into its days.
     """
     days = (
         _named(orders, channels)
         .select(F.to_date("order_timestamp").alias("day"), "channel_name")
         .filter(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+        .distinct()
     )
-    spans = days.groupBy("channel_name").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    calendar = spans.select("channel_name", F.explode(F.sequence("lo", "hi")).alias("day"))
-    return calendar.join(days.distinct(), ["channel_name", "day"], "left_anti")
+    following = F.lead("day").over(Window.partitionBy("channel_name").orderBy("day"))
+    gaps = days.withColumn("next", following).filter(F.datediff("next", "day") > 1)
+    return gaps.select("channel_name", F.explode(F.sequence(F.date_add("day", 1), F.date_sub("next", 1))).alias("day"))
 
 
 def approx_channel_customers_frame(

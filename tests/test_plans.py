@@ -33,3 +33,8 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(load.orders_load(spark, small_dir))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "staging_orders" in line]
     assert scans and all("loaded_at" not in s for s in scans)
+
+
+def test_missing_order_days_read_the_orders_once(spark, small_dir):
+    plan = _plan(metrics.missing_order_days(spark, small_dir)).split("Initial Plan")[0]
+    assert plan.count("explode(sequence(") == 1 and "LeftAnti" not in plan
