@@ -1,13 +1,19 @@
-"""Toxicity scores from a convolutional text classifier trained in numpy.
+"""Toxicity scores from a convolutional text classifier.
 
 Words and their leading letters are hashed to embedding rows; filters of
 several widths run over the word sequence and each keeps its maximum over the
 whole text.  A logistic layer turns the maxima into a score.
+
+All labelled texts take part in training.  They are dealt over parts of bounded
+size; in each epoch every part improves the same model on its own texts, and
+Spark averages the changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import copy
+import itertools
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,11 +23,14 @@ from pyspark.sql import functions as F
 
 from channelwise.llm import tables
 from channelwise.llm.textbytes import ALPHANUMERIC, TextSlice, slices
+from channelwise.session import bounded_broadcast
 
 #: Bytes of a word's start that are hashed beside the whole word, so that inflected forms share weights.
 STEM_BYTES = (4, 5, 6)
 WIDTHS = (1, 2, 3)
 PAD = max(WIDTHS) - 1
+#: Logits are counted in steps of this size where a threshold is chosen.
+STEP = 0.01
 
 
 @dataclass
@@ -92,72 +101,73 @@ class ToxicityModel:
         text = encode(part, self.buckets)
         answers = self.convolve(self.embed(text), text.blank)
         pooled = np.concatenate([np.maximum.reduceat(y, text.first[:-1], axis=0) for y in answers], axis=1)
-        return (pooled @ self.weights + self.offset) * self.scale
+        return ((pooled @ self.weights).astype(float) + self.offset) * self.scale
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         found = [self.logits(part) for part in slices(texts)]
         return 1 / (1 + np.exp(-np.clip(np.concatenate(found), -30, 30))) if found else np.zeros(0)
 
 
-def _start_embeddings(texts: list[Encoded], labels: np.ndarray, buckets: int, size: int) -> np.ndarray:
-    """First coordinate: shrunken log-odds of the row's words; the rest: small noise on rows that occur."""
-    counts = np.zeros((2, buckets + 1))
+def _row_counts(texts: list[Encoded], labels: np.ndarray, buckets: int) -> np.ndarray:
+    """How many texts of each class hold each embedding row."""
+    counts = np.zeros((buckets + 1, 2), np.int64)
     for text, label in zip(texts, labels):
-        counts[int(label), np.unique(np.concatenate(text.rows))] += 1
-    n = np.bincount(labels.astype(int), minlength=2)
-    odds = np.log((counts[1] + 0.5) / (n[1] + 1)) - np.log((counts[0] + 0.5) / (n[0] + 1))
-    seen = counts.sum(0)
-    out = np.random.default_rng(1).normal(0, 0.02, (buckets + 1, size)).astype(np.float32)
-    out[:, 0] = 0.25 * odds * seen / (seen + 4)
-    out[seen < 2] = 0
-    out[buckets] = 0
-    return out
-
-
-def train(texts: pa.Array, labels: np.ndarray, languages: list[str | None] | None = None, buckets: int = 1 << 18,
-          size: int = 8, filters: int = 8, epochs: int = 3, batch: int = 32, rate: float = 0.1) -> ToxicityModel:
-    """Fit the classifier on whole texts with labels 0 and 1.
-
-    Four fifths of the rows set the weights.  On the last fifth the logits are
-    shifted so that a score of 0.5 separates the classes best, and each language
-    with enough rows of both classes gets its own threshold.  With rows of one
-    class only, every text scores 0 or 1 accordingly; without rows, 0.
+        counts[np.unique(np.concatenate(text.rows)), int(label)] += 1
+    return counts
+
+
+def _start(counts: np.ndarray, n: np.ndarray, size: int = 8, filters: int = 8) -> ToxicityModel:
+    """The model before training, from the numbers of texts of each class (``n``) and of those that hold each row.
+
+    First coordinate of an embedding: shrunken log-odds of the row's words; the
+    rest: small noise on rows that occur.  Without texts of both classes the
+    model is finished: every text scores 0 or 1 accordingly; without texts, 0.
     """
     rng = np.random.default_rng(7)
-    model = ToxicityModel(np.zeros((buckets + 1, size), np.float32),
+    model = ToxicityModel(np.zeros((len(counts), size), np.float32),
                           [rng.normal(0, 0.1, (w, size, filters)).astype(np.float32) for w in WIDTHS],
                           [np.zeros(filters, np.float32) for _ in WIDTHS],
                           np.full(filters * len(WIDTHS), 0.3, np.float32), -1.0)
     for f in model.filters:
         f[:, 0] = 0.5 / len(f)
-    labels = np.asarray(labels, float)
-    if len(set(labels)) < 2:
+    if not n.all():
         model.weights[:] = 0
-        model.offset = 30.0 if len(labels) and labels[0] else -30.0
+        model.offset = 30.0 if n[1] else -30.0
         return model
-    encoded = [encode(part, buckets) for part in slices(texts, max_bytes=1)]
-    order = rng.permutation(len(labels))
-    fit, check = order[len(order) // 5 :], order[: len(order) // 5]
-    model.embeddings = _start_embeddings([encoded[i] for i in fit], labels[fit], buckets, size)
-    _descend(model, encoded, labels, fit, epochs, batch, rate)
-    raw = np.concatenate([model.logits(part) for part in slices(texts)])
-    cut = _best_cut(raw[check], labels[check]) if len(set(labels[check])) > 1 else _best_cut(raw, labels)
-    model.offset -= cut
-    scores = 1 / (1 + np.exp(-np.clip(raw - cut, -30, 30)))
-    names = np.array([str(x) for x in languages or [None] * len(labels)])
-    for name in sorted(set(names.tolist()) - {"None"}):
-        own = check[names[check] == name]
-        if min(np.bincount(labels[own].astype(int), minlength=2)) >= 10:
-            model.thresholds[name] = float(_best_cut(scores[own], labels[own]))
+    odds = np.log((counts[:, 1] + 0.5) / (n[1] + 1)) - np.log((counts[:, 0] + 0.5) / (n[0] + 1))
+    seen = counts.sum(1)
+    model.embeddings = np.random.default_rng(1).normal(0, 0.02, (len(counts), size)).astype(np.float32)
+    model.embeddings[:, 0] = 0.25 * odds * seen / (seen + 4)
+    model.embeddings[seen < 2] = 0
+    model.embeddings[-1] = 0
     return model
 
 
-def _best_cut(values: np.ndarray, labels: np.ndarray) -> float:
+def _set_thresholds(model: ToxicityModel, steps: np.ndarray, labels: np.ndarray, counts: np.ndarray, checks: np.ndarray, languages: np.ndarray) -> None:
+    """Shift the logits so that a score of 0.5 separates the classes best, and give languages thresholds of their own.
+
+    Each entry stands for ``counts`` texts with one logit (in ``steps``), label and
+    language.  Texts kept for this purpose (``checks``) decide, or all where those
+    are of one class.  A language needs ten of them of either class.
+    """
+    def of_class(chosen: np.ndarray) -> np.ndarray:
+        return np.bincount(labels[chosen], weights=counts[chosen], minlength=2)
+
+    chosen = checks if of_class(checks).all() else np.ones(len(checks), bool)
+    cut = _best_cut(steps[chosen] * STEP, labels[chosen], counts[chosen])
+    model.offset -= cut
+    for name in sorted(set(languages[checks].tolist()) - {"None"}):
+        own = checks & (languages == name)
+        if of_class(own).min() >= 10:
+            model.thresholds[name] = float(1 / (1 + np.exp(cut - _best_cut(steps[own] * STEP, labels[own], counts[own]))))
+
+
+def _best_cut(values: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> float:
     """Middle of the widest gap that leaves the fewest values on the wrong side, both classes weighing the same."""
-    order = np.argsort(values, kind="stable")
-    v, y = values[order], labels[order]
-    missed = np.concatenate([[0], np.cumsum(y)]) / y.sum()
-    false = 1 - np.concatenate([[0], np.cumsum(1 - y)]) / (1 - y).sum()
+    v, at = np.unique(values, return_inverse=True)
+    low, high = (np.bincount(at, weights=counts * (labels == label), minlength=len(v)) for label in (0, 1))
+    missed = np.concatenate([[0], np.cumsum(high)]) / high.sum()
+    false = 1 - np.concatenate([[0], np.cumsum(low)]) / low.sum()
     edges = np.concatenate([[v[0] - 1], v, [v[-1] + 1]])
     wrong = missed + false
     best = np.flatnonzero(wrong <= wrong.min() + 1e-9)
@@ -165,56 +175,165 @@ def _best_cut(values: np.ndarray, labels: np.ndarray) -> float:
     return float((edges[gap] + edges[gap + 1]) / 2)
 
 
-def _descend(model: ToxicityModel, texts: list[Encoded], labels: np.ndarray, fit: np.ndarray, epochs: int, batch: int, rate: float) -> None:
-    """Adagrad on the logistic loss; a maximum passes its gradient to the words that gave it."""
-    rng = np.random.default_rng(3)
+def _steps(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
+    """Logit of every text, counted in steps."""
+    found = [model.logits(part) for part in slices(texts)]
+    return np.rint(np.clip(np.concatenate(found), -30, 30) / STEP).astype(np.int64) if found else np.zeros(0, np.int64)
+
+
+def train(texts: pa.Array, labels: np.ndarray, languages: list[str | None] | None = None, buckets: int = 1 << 18, epochs: int = 3) -> ToxicityModel:
+    """Fit the classifier on whole texts with labels 0 and 1 that fit in memory; ``learn`` takes any number.
+
+    Four fifths of the texts set the weights (all, where those are of one class), the last fifth the thresholds.
+    """
+    labels = np.asarray(labels, int)
+    encoded = [encode(part, buckets) for part in slices(texts, max_bytes=1)]
+    checks = np.zeros(len(labels), bool)
+    checks[np.random.default_rng(7).permutation(len(labels))[: len(labels) // 5]] = True
+    fit = np.flatnonzero(~checks)
+    if len(set(labels[fit])) < 2:
+        fit = np.arange(len(labels))
+    n = np.bincount(labels[fit], minlength=2)
+    model = _start(_row_counts([encoded[i] for i in fit], labels[fit], buckets), n)
+    if n.all():
+        for epoch in range(epochs):
+            _descend(model, encoded, labels, fit, epoch)
+        names = np.array([str(x) for x in languages or [None] * len(labels)])
+        _set_thresholds(model, _steps(model, texts), labels, np.ones(len(labels), int), checks, names)
+    return model
+
+
+def _descend(model: ToxicityModel, texts: list[Encoded], labels: np.ndarray, fit: np.ndarray, epoch: int, batch: int = 32, rate: float = 0.1) -> None:
+    """One epoch of Adagrad on the logistic loss; a maximum passes its gradient to the words that gave it."""
+    rng = np.random.default_rng(3 + epoch)
     params = [*model.filters, *model.biases, model.weights]
     squares = [np.full_like(p, 1e-2) for p in params]
     row_squares = np.full(len(model.embeddings), 1e-2, np.float32)
     offset_square, n = 1e-2, len(model.biases[0])
-    for _ in range(epochs):
-        order = rng.permutation(fit)
-        for at in range(0, len(order), batch):
-            grads = [np.zeros_like(p) for p in params]
-            offset_grad, touched, changes = 0.0, [], []
-            for i in order[at : at + batch]:
-                text = texts[i]
-                x = model.embed(text)
-                answers = model.convolve(x, text.blank)
-                peaks = [y.argmax(0) for y in answers]
-                pooled = np.concatenate([y[p, np.arange(n)] for y, p in zip(answers, peaks)])
-                error = 1 / (1 + np.exp(-np.clip(pooled @ model.weights + model.offset, -30, 30))) - labels[i]
-                error /= batch
-                grads[-1] += error * pooled
-                offset_grad += error
-                back = np.where(pooled > 0, error * model.weights, 0)
-                for k, (width, f, p) in enumerate(zip(WIDTHS, model.filters, peaks)):
-                    g = back[k * n : (k + 1) * n]
-                    grads[len(WIDTHS) + k] += g
-                    for j in range(width):
-                        where = np.minimum(p + j, len(x) - 1)
-                        grads[k][j] += (x[where] * g[:, None]).T
-                        for row in text.rows:
-                            touched.append(row[where])
-                            changes.append(f[j].T * g[:, None])
-            for p, s, g in zip(params, squares, grads):
-                s += g * g
-                p -= rate * g / np.sqrt(s)
-            offset_square += offset_grad**2
-            model.offset -= rate * offset_grad / np.sqrt(offset_square)
-            rows, inverse = np.unique(np.concatenate(touched), return_inverse=True)
-            change = np.zeros((len(rows), x.shape[1]), np.float32)
-            np.add.at(change, inverse, np.concatenate(changes))
-            row_squares[rows] += (change**2).mean(1)
-            model.embeddings[rows] -= rate * change / np.sqrt(row_squares[rows])[:, None]
-            model.embeddings[-1] = 0
-
-
-def learn(labelled: DataFrame, rows_per_class: int = 3000) -> ToxicityModel:
-    """Train on a bounded sample of ``doc_id, text, lang, label``: about ``rows_per_class`` texts of each class."""
-    rows = tables.bounded_sample(labelled.filter("label in (0, 1)"), "label", "doc_id", rows_per_class)
-    found = rows.select("doc_id", "text", "lang", "label").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return train(found["text"].combine_chunks(), found["label"].to_numpy(), found["lang"].to_pylist())
+    order = rng.permutation(fit)
+    for at in range(0, len(order), batch):
+        grads = [np.zeros_like(p) for p in params]
+        offset_grad, touched, changes = 0.0, [], []
+        for i in order[at : at + batch]:
+            text = texts[i]
+            x = model.embed(text)
+            answers = model.convolve(x, text.blank)
+            peaks = [y.argmax(0) for y in answers]
+            pooled = np.concatenate([y[p, np.arange(n)] for y, p in zip(answers, peaks)])
+            error = 1 / (1 + np.exp(-np.clip(pooled @ model.weights + model.offset, -30, 30))) - labels[i]
+            error /= batch
+            grads[-1] += error * pooled
+            offset_grad += error
+            back = np.where(pooled > 0, error * model.weights, 0)
+            for k, (width, f, p) in enumerate(zip(WIDTHS, model.filters, peaks)):
+                g = back[k * n : (k + 1) * n]
+                grads[len(WIDTHS) + k] += g
+                for j in range(width):
+                    where = np.minimum(p + j, len(x) - 1)
+                    grads[k][j] += (x[where] * g[:, None]).T
+                    for row in text.rows:
+                        touched.append(row[where])
+                        changes.append(f[j].T * g[:, None])
+        for p, s, g in zip(params, squares, grads):
+            s += g * g
+            p -= rate * g / np.sqrt(s)
+        offset_square += offset_grad**2
+        model.offset -= rate * offset_grad / np.sqrt(offset_square)
+        rows, inverse = np.unique(np.concatenate(touched), return_inverse=True)
+        change = np.zeros((len(rows), x.shape[1]), np.float32)
+        np.add.at(change, inverse, np.concatenate(changes))
+        row_squares[rows] += (change**2).mean(1)
+        model.embeddings[rows] -= rate * change / np.sqrt(row_squares[rows])[:, None]
+        model.embeddings[-1] = 0
+
+
+def _as_rows(model: ToxicityModel) -> np.ndarray:
+    """All parameters in rows as wide as an embedding, the embeddings first."""
+    rest = np.concatenate([*[p.ravel() for p in (*model.filters, *model.biases, model.weights)], [model.offset]])
+    width = model.embeddings.shape[1]
+    return np.concatenate([model.embeddings, np.pad(rest, (0, -len(rest) % width)).reshape(-1, width)])
+
+
+def _change(model: ToxicityModel, rows: np.ndarray, changes: np.ndarray) -> None:
+    """Add ``changes`` to the parameters that stand in ``rows`` of ``_as_rows``."""
+    every = _as_rows(model)
+    every[rows] += changes
+    model.embeddings = every[: len(model.embeddings)].astype(np.float32)
+    rest, at = every[len(model.embeddings) :].ravel(), 0
+    for p in (*model.filters, *model.biases, model.weights):
+        p[...] = rest[at : at + p.size].reshape(p.shape)
+        at += p.size
+    model.offset = float(rest[at])
+
+
+def _in_parts(rows: DataFrame, size: int, schema: str, work: Callable[[pa.Array, np.ndarray, pa.Table], dict]) -> DataFrame:
+    """What ``work`` makes of the texts and labels of each part: at least ``size`` rows that follow one another, or the last of a task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for b in itertools.chain(batches, [None]):
+            if held and (b is None or sum(map(len, held)) >= size):
+                part = pa.Table.from_batches(held)
+                yield pa.RecordBatch.from_pydict(work(part["text"].combine_chunks(), part["label"].to_numpy(), part))
+                held = []
+            held.append(b)
+
+    return rows.mapInArrow(run, schema)
+
+
+def learn(labelled: DataFrame, rows_per_part: int = 4000, buckets: int = 1 << 18, epochs: int = 3) -> ToxicityModel:
+    """Train on every row of ``doc_id, text, lang, label`` with label 0 or 1.
+
+    A task holds one part of about ``rows_per_part`` texts at a time; the driver
+    holds only the model.  A fifth of the texts, by a hash of their id, sets the
+    thresholds, the others the weights (all texts, where those are of one class).
+    """
+    checks = F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(5)) == 0
+    rows = labelled.filter("label in (0, 1)").select("doc_id", "text", F.col("lang").cast("string").alias("lang"), F.col("label").cast("int").alias("label"), checks.alias("checks"))
+    sizes = {(r["label"], r["checks"]): r["count"] for r in rows.groupBy("label", "checks").count().collect()}
+    fitted, checked = (np.array([sizes.get((label, kept), 0) for label in (0, 1)]) for kept in (False, True))
+    n = fitted if fitted.all() else fitted + checked
+    if not n.all():
+        return _start(np.zeros((buckets + 1, 2), np.int64), n)
+    stored = tables.stored(rows, "labelled-texts")
+    every = stored.coalesce(int(fitted.sum() + checked.sum()) // rows_per_part + 1)
+    fit = every.filter("not checks") if fitted.all() else every
+
+    def count(texts: pa.Array, labels: np.ndarray, part: pa.Table) -> dict:
+        found = _row_counts([encode(t, buckets) for t in slices(texts, max_bytes=1)], labels, buckets)
+        held = np.flatnonzero(found.any(1))
+        return {"row": pa.array(held), "low": pa.array(found[held, 0]), "high": pa.array(found[held, 1])}
+
+    counts = np.zeros((buckets + 1, 2), np.int64)
+    found = _in_parts(fit, rows_per_part, "row long, low long, high long", count).groupBy("row").agg(F.sum("low").alias("low"), F.sum("high").alias("high")).toArrow()
+    counts[found["row"].to_numpy()] = np.stack([found["low"].to_numpy(), found["high"].to_numpy()], 1)
+    model = _start(counts, n)
+    names = [f"c{i}" for i in range(model.embeddings.shape[1])]
+    context = labelled.sparkSession.sparkContext
+    for epoch in range(epochs):
+        shared = context.broadcast(model)
+
+        def improve(texts: pa.Array, labels: np.ndarray, part: pa.Table) -> dict:
+            own = copy.deepcopy(shared.value)
+            _descend(own, [encode(t, buckets) for t in slices(texts, max_bytes=1)], labels, np.arange(len(labels)), epoch)
+            changes = _as_rows(own) - _as_rows(shared.value)
+            changed = np.flatnonzero(changes.any(1))
+            return {"row": pa.array(changed)} | {c: pa.array(changes[changed, i].astype(float)) for i, c in enumerate(names)}
+
+        # A parameter moves by the mean over the parts that changed it, so words of few parts learn as fast as others.
+        mean = _in_parts(fit, rows_per_part, f"row long, {', '.join(f'{c} double' for c in names)}", improve).groupBy("row").agg(*[F.avg(c).alias(c) for c in names]).toArrow()
+        _change(model, mean["row"].to_numpy(), np.stack([mean[c].to_numpy() for c in names], 1))
+        shared.destroy()
+
+    shared = context.broadcast(model)
+
+    def place(texts: pa.Array, labels: np.ndarray, part: pa.Table) -> dict:
+        return {"step": pa.array(_steps(shared.value, texts)), "label": pa.array(labels, pa.int64()), "checks": part["checks"].combine_chunks(), "lang": part["lang"].combine_chunks()}
+
+    found = _in_parts(every, rows_per_part, "step long, label long, checks boolean, lang string", place).groupBy("step", "label", "checks", "lang").count().toArrow()
+    _set_thresholds(model, *[found[c].to_numpy() for c in ("step", "label", "count", "checks")], np.array([str(x) for x in found["lang"].to_pylist()]))
+    shared.destroy()
+    tables.discard(stored)
+    return model
 
 
 def score(documents: DataFrame, model: ToxicityModel, lang: str | None = "lang") -> DataFrame:
@@ -240,7 +359,7 @@ def score(documents: DataFrame, model: ToxicityModel, lang: str | None = "lang")
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, usable) -> DataFrame:
     """``doc_id, text, lang, label`` of the documents that ``labels`` covers and ``usable`` admits."""
     known = labels.filter(usable & F.col(label).isNotNull()).select("doc_id", F.col(label).alias("label"))
-    return documents.select("doc_id", "text", "lang").join(known.dropDuplicates(["doc_id"]), "doc_id")
+    return documents.select("doc_id", "text", "lang").join(bounded_broadcast(known.dropDuplicates(["doc_id"])), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:

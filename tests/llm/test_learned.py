@@ -34,6 +34,22 @@ def test_language_of_held_out_documents(spark, test_data_dir):
     assert right / n > 0.98
 
 
+def test_every_labelled_text_takes_part_in_training(spark):
+    # Texts made up for this test: each word of label 1 stands in four texts.
+    rows = spark.range(7000).selectExpr("id doc_id", "if(id < 6500, concat('bad', id div 4, 'x'), 'good day') text", "'en' lang", "int(id < 6500) label")
+    model = toxicity.learn(rows, rows_per_part=2000)
+    words = pa.array([f"bad{i}x" for i in range(1625)])
+    known = [model.embeddings[toxicity.encode(t, model.buckets).rows[0][0]].any() for t in toxicity.slices(words, max_bytes=1)]
+    assert np.mean(known) > 0.9
+    assert model.scores(pa.array(["bad7x", "good day"])).round().tolist() == [1, 0]
+
+
+def test_few_labelled_texts_give_a_model(spark):
+    rows = spark.createDataFrame([(None, "bad", None, 1), (1, "good", "en", 0), (1, None, "en", 0), (2, "x", "en", None)], "doc_id long, text string, lang string, label int")
+    assert len(toxicity.learn(rows).scores(pa.array(["bad", None]))) == 2
+    assert toxicity.learn(rows.filter("label = 0")).scores(pa.array(["bad", None])).max() < 0.5
+
+
 def test_odd_texts_have_scores():
     texts = pa.array([None, "", "\n", "123 !!", "word", "é" * 5000])
     one_class = toxicity.train(pa.array(["a b", "c"]), np.array([0, 0]))
