@@ -123,7 +123,7 @@ def identify(documents: DataFrame, model: LanguageModel, doc_id: str = "doc_id",
             yield pa.RecordBatch.from_arrays([b.column(0), *_columns(model, b.column(1))], ["doc_id", "lang_pred", "score", "reliable"])
 
     kind = dict(rows.dtypes)["doc_id"]
-    return rows.mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double, reliable boolean")
+    return tables.in_small_batches(rows).mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double, reliable boolean")
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -134,7 +134,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel, text: str = "tex
         for b in batches:
             yield b.filter(_columns(model, b.column(position))[2])
 
-    return documents.mapInArrow(clear, documents.schema)
+    return tables.in_small_batches(documents).mapInArrow(clear, documents.schema)
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

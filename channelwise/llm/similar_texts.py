@@ -91,7 +91,7 @@ def spread_levels(documents: DataFrame, words: int, counters: int) -> np.ndarray
         return pd.DataFrame({"chunk": rows["chunk"][:1], "counts": [total.tobytes()]})
 
     # Up to 256 tasks are summed at once; more are summed in lots first.
-    parts = documents.select("text").mapInArrow(count, "chunk long, counts binary").withColumn("lot", F.floor(F.spark_partition_id() / 256))
+    parts = tables.in_small_batches(documents).select("text").mapInArrow(count, "chunk long, counts binary").withColumn("lot", F.floor(F.spark_partition_id() / 256))
     parts = parts.groupBy("chunk", "lot").applyInPandas(add, "chunk long, counts binary").groupBy("chunk").applyInPandas(add, "chunk long, counts binary")
     counts = np.zeros(counters, np.uint64)
     for chunk, part in parts.collect():

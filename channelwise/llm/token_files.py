@@ -138,7 +138,7 @@ def write(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, o
         if shard:
             yield shard.close()
 
-    found = sorted(rows.mapInArrow(save, "file string, row long, name string, documents long, ids long, width long").collect())
+    found = sorted(tables.in_small_batches(rows).mapInArrow(save, "file string, row long, name string, documents long, ids long, width long").collect())
     shards, base = [], 0
     for _, _, name, count, ids, _ in found:
         shards.append(Shard(name, count, ids, base))
