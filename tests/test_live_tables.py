@@ -113,3 +113,12 @@ def test_alert_lines_count_once_however_late_their_copies(spark, small_dir, scra
     assert rows_of(tables.table().drop("alert_id")) == rows_of(expected.loaded.drop("alert_id"))
     assert tables.table().select("alert_id").distinct().count() == expected.loaded.count()
     assert rows_of(tables.table("rejected")) == rows_of(expected.rejected)
+
+
+def test_a_new_table_is_joined_without_a_shuffle(spark, scratch_dir):
+    """Before the first run nothing is stored, so the rows of that run need not move to be compared with it."""
+    stored = Parts(spark, f"{scratch_dir}/lines", "key string, value bigint")
+    new = spark.range(1000).select(F.col("id").cast("string").alias("key"))
+    known = stored.rows(-1).join(new, "key", "left_semi")
+    assert "Exchange" not in known._jdf.queryExecution().executedPlan().toString()
+    assert known.columns == ["key", "value", "version"] and known.isEmpty()
