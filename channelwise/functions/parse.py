@@ -35,16 +35,19 @@ def _group(c: Column, pattern: str, idx: int) -> Column:
 
 
 def parse_dmy_hm(c: Column | str) -> Column:
-    """``d/M/yyyy H:m`` text (not trimmed) to ``timestamp_ntz``; NULL if invalid."""
+    """``d/M/yyyy H:m`` text (not trimmed) to ``timestamp_ntz``; NULL if invalid.
+
+    The shape is matched once; the parts are then cut at their separators.
+    """
     x = col_of(c)
-    ts = F.try_make_timestamp_ntz(
-        _group(x, DMY_HM, 3),
-        _group(x, DMY_HM, 2),
-        _group(x, DMY_HM, 1),
-        _group(x, DMY_HM, 4),
-        _group(x, DMY_HM, 5),
-        F.lit(0),
-    )
+    parts = [
+        F.substring(F.substring_index(x, "/", -1), 1, 4),
+        F.substring_index(F.substring_index(x, "/", 2), "/", -1),
+        F.substring_index(x, "/", 1),
+        F.substring_index(F.substring_index(x, " ", -1), ":", 1),
+        F.substring_index(x, ":", -1),
+    ]
+    ts = F.try_make_timestamp_ntz(*[part.cast("int") for part in parts], F.lit(0))
     return F.when(x.rlike(DMY_HM), ts)
 
 

@@ -24,17 +24,24 @@ from channelwise.functions.text import fold_case
 from channelwise.operators.expand import expand_counts
 
 
-def content_digest(content_cols: Sequence[str]) -> Column:
-    """A 16-byte digest of a row's content, letter case ignored; a NULL differs from every text.
+def content_text(content_cols: Sequence[str]) -> Column:
+    """A row's content as one text, letter case ignored; a NULL differs from every text.
 
-    Grouping by it moves and sorts 16 bytes a row in place of a folded copy of every column.
-    Each text goes in with its length, so no two contents give the same input.
+    Each text goes in with its length, so no two contents give the same result.
     """
     parts = []
     for name in content_cols:
         text = fold_case(F.col(name).cast("string"))
         parts.append(F.coalesce(F.concat(F.char_length(text), F.lit("="), text), F.lit("-")))
-    return F.unhex(F.md5(F.concat(*parts)))
+    return F.concat(*parts)
+
+
+def content_digest(content_cols: Sequence[str]) -> Column:
+    """A 16-byte digest of a row's content, letter case ignored.
+
+    Grouping by it moves and sorts 16 bytes a row in place of a folded copy of every column.
+    """
+    return F.unhex(F.md5(content_text(content_cols)))
 
 
 def copy_survivors(
@@ -49,7 +56,12 @@ def copy_survivors(
     the first row of every group it holds before anything moves, so a huge
     group shrinks to one row per task first.
     """
-    first = Window.partitionBy(content_digest(content_cols)).orderBy(*[F.col(c) for c in order_cols])
+    return first_of_groups(df, content_digest(content_cols), order_cols)
+
+
+def first_of_groups(df: DataFrame, group: Column, order_cols: Sequence[str] = SOURCE_ORDER) -> DataFrame:
+    """The first row of each group (see ``copy_survivors``), for rows that no longer hold their content."""
+    first = Window.partitionBy(group).orderBy(*[F.col(c) for c in order_cols])
     return (
         df.withColumn("__copy_rank", F.row_number().over(first))
         .filter(F.col("__copy_rank") == 1)

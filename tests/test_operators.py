@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from channelwise.operators.constraints import Check, failed, flag_keys, passed, repeated_keys, with_reasons
+from channelwise.operators.constraints import Check, conflicting_keys, failed, flag_keys, passed, repeated_keys, with_reasons
 from channelwise.operators.copies import content_digest, copy_survivors, extra_copies
 from channelwise.operators.expand import expand_counts
 from channelwise.operators.numbering import number_rows
@@ -82,6 +82,14 @@ def test_repeated_keys_ignore_case_and_nulls(spark):
     assert got == ["", "A"]
 
 
+def test_conflicting_keys_equal_repeated_keys_of_survivors(spark):
+    for seed in range(3):
+        df = spark.createDataFrame(_dedupe_positions(_random_rows(60, seed)) + [("f4", 2, "once", "x"), ("f4", 3, "ONCE", "X")], SCHEMA)
+        survivors = copy_survivors(df, ["k", "v"])
+        expected = sorted(r[0] for r in repeated_keys(survivors, F.col("k")).collect())
+        assert expected and sorted(r[0] for r in conflicting_keys(df, F.col("k"), ["k", "v"]).collect()) == expected
+
+
 def test_rows_without_a_key_are_spread_in_the_conflict_join(spark):
     """Three quarters of the rows have a NULL or empty key; the shuffle join still deals them evenly."""
     keys = [None, "", None, "", None, "", "k"]

@@ -38,3 +38,11 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_missing_order_days_read_the_orders_once(spark, small_dir):
     plan = _plan(metrics.missing_order_days(spark, small_dir)).split("Initial Plan")[0]
     assert plan.count("explode(sequence(") == 1 and "LeftAnti" not in plan
+
+
+def test_loaded_orders_move_once_and_without_raw_text(spark, small_dir):
+    """Copies are removed in the only shuffle of order rows; key conflicts come as a broadcast, and texts stay behind."""
+    plan = _plan(load.orders_load(spark, small_dir)).split("Initial Plan")[0]
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "ENSURE_REQUIREMENTS" in line]
+    assert len(moves) == 2 and sum("hashpartitioning(content#" in line for line in moves) == 1  # the other one holds channel names
+    assert "SortMergeJoin" not in plan
